@@ -60,12 +60,13 @@ def pickup_month(ts: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` of zoneless timestamps, as bigint.
 
-    ``timestampdiff`` on ``timestamp_ntz`` ignores the session time zone, so daylight-saving
-    shifts never leak into durations.
+    Subtracting two ``timestamp_ntz`` values gives a day-time interval computed without any time
+    zone; ``timestampdiff`` would instead pass through the session zone and shift across
+    daylight-saving gaps.
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("SECOND", s, e).cast("bigint")
+    return (e - s).cast("interval second").cast("bigint")
 
 
 def unix_seconds_ntz(ts: Column | str) -> Column:

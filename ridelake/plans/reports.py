@@ -22,6 +22,7 @@ from ridelake.functions import (
     iso_weekday,
     normalized_gender,
     pickup_month,
+    seconds_between,
 )
 from ridelake.functions.expressions import FARE_DECIMAL
 from ridelake.operators import broadcast_if_small
@@ -276,7 +277,7 @@ def customer_lifetime_summary(rides: DataFrame) -> DataFrame:
         )
     )
     span_days = (
-        F.timestamp_diff("SECOND", F.col("first_pickup"), F.col("last_pickup")).cast("double")
+        seconds_between("first_pickup", "last_pickup").cast("double")
         / F.lit(86400.0)
     )
     return agg.withColumn(
