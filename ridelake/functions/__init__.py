@@ -6,6 +6,7 @@ from ridelake.functions.expressions import (
     cents,
     clean_key,
     derive_fare,
+    epoch_micros_ntz,
     fare_total,
     grid_cell,
     haversine_km,
@@ -24,6 +25,7 @@ __all__ = [
     "cents",
     "clean_key",
     "derive_fare",
+    "epoch_micros_ntz",
     "fare_total",
     "grid_cell",
     "haversine_km",

@@ -74,6 +74,17 @@ def unix_seconds_ntz(ts: Column | str) -> Column:
     return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
+def epoch_micros_ntz(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zoneless timestamp, independent of zones.
+
+    A numeric order key for range frames ("strictly earlier"), exact to the microsecond.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = (t - epoch).cast("interval second").cast("decimal(24,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
 def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """Great-circle distance in km on a sphere of radius 6371 km; NULL if any input is NULL."""
     p1, p2 = F.radians(F.col(lat1)), F.radians(F.col(lat2))
