@@ -29,8 +29,12 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": TIME_FORMAT,
 }
 
+# On read, Spark turns any value equal to ``nullValue`` into NULL after quoted empty strings
+# became ``emptyValue``; a sentinel that never occurs in text keeps "" apart from an empty field
+# (which the parser still reads as NULL).
 _READ_OPTIONS = {
     **_DIALECT,
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
