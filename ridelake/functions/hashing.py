@@ -4,8 +4,9 @@
 cluster size would draw differently. Draws here hash the row's own key together with a seed and a
 per-purpose salt instead: the same inputs give the same draws anywhere.
 
-The hash is ``md5('<seed>:<salt>:<key>')``; its first 15 hex digits read as a non-negative
-60-bit integer.
+The hash is Spark's ``xxhash64`` of ``'<seed>:<salt>'`` and the key columns as text, masked to a
+non-negative 60-bit integer. ``xxhash64`` runs inside generated code and is far cheaper per row
+than a cryptographic digest.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ def seeded_hash(seed: int, salt: str, *keys: Column | str) -> Column:
     parts: list[Column] = [F.lit(f"{seed}:{salt}")]
     for k in keys:
         c = F.col(k) if isinstance(k, str) else k
+        # A NULL would be skipped by the hash; a marker keeps (NULL, 'a') apart from ('a', NULL).
         parts.append(F.coalesce(c.cast("string"), F.lit("\u0000")))
-    text = F.concat_ws(":", *parts)
-    return F.conv(F.substr(F.md5(text), F.lit(1), F.lit(15)), 16, 10).cast("bigint")
+    return F.xxhash64(*parts).bitwiseAND(F.lit((1 << HASH_BITS) - 1))
 
 
 def seeded_unit(seed: int, salt: str, *keys: Column | str) -> Column:

@@ -1,48 +1,61 @@
-"""Numbering rows 0..n-1 in key order without funnelling them through one task.
+"""Numbering rows and running totals in key order without funnelling them through one task.
 
 A window with no ``partitionBy`` (``row_number() over (order by key)``) runs in a single task. Here
-the table is range-partitioned on the key, each range is numbered on its own, and each range's
-offset is the row count of the ranges before it. Only the per-range counts (one row per range) are
-brought together, so the work spreads over the cluster. The numbers equal the global rank in key
+the table is range-partitioned on the key, each range is summed on its own, and each range's
+offset is the total of the ranges before it. Only the per-range totals (one row per range) are
+brought together, so the work spreads over the cluster. The results equal the global ones in key
 order whatever the partitioning, because ranges are contiguous and ordered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def index_in_key_order(
+def running_total_in_key_order(
     df: DataFrame,
     key: str,
-    index_col: str = "idx",
+    value: Column,
+    out: str,
     ranges: int | None = None,
 ) -> DataFrame:
-    """Add ``index_col`` = 0-based position of each row in ascending ``key`` order.
+    """Add ``out`` = sum of ``value`` over all rows with a smaller ``key`` (an exclusive total).
 
-    Keys are expected to be distinct; equal keys get consecutive numbers in arbitrary order.
+    Keys are expected to be distinct.
     """
     spark = df.sparkSession
     if ranges is None:
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(ranges, F.col(key)).withColumn(
-        "_range", F.spark_partition_id()
+    ranged = (
+        df.withColumn("_val", value.cast("bigint"))
+        .repartitionByRange(ranges, F.col(key))
+        .withColumn("_range", F.spark_partition_id())
     )
+    w = Window.partitionBy("_range").orderBy(F.col(key))
     local = ranged.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy("_range").orderBy(F.col(key))) - 1,
+        "_local", F.coalesce(F.sum("_val").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                             F.lit(0))
     )
-    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # Both branches read the same range exchange (Spark reuses it), so ranges agree.
+    totals = ranged.groupBy("_range").agg(F.sum("_val").alias("_n"))
     # One row per range: a bounded table, so the running sum and broadcast are cheap.
-    offsets = counts.select(
+    offsets = totals.select(
         "_range",
-        (
-            F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
         ).alias("_offset"),
-    ).fillna({"_offset": 0})
+    )
     return (
         local.join(F.broadcast(offsets), "_range")
-        .withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_range", "_local", "_offset")
+        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_range", "_local", "_offset", "_val")
     )
+
+
+def index_in_key_order(
+    df: DataFrame, key: str, index_col: str = "idx", ranges: int | None = None
+) -> DataFrame:
+    """Add ``index_col`` = 0-based position of each row in ascending ``key`` order."""
+    return running_total_in_key_order(df, key, F.lit(1), index_col, ranges)

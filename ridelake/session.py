@@ -1,22 +1,30 @@
 """Where jobs keep the files they write.
 
 Staged tables, zones and streaming progress must live in storage every executor can reach. The
-cluster names that folder in ``spark.checkpoint.dir``; jobs read it from the session and never
-fall back to a machine-local temporary folder.
+cluster names that folder in ``spark.checkpoint.dir``; jobs read it from the session and, on a
+cluster, never fall back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
+
+    Only a local-mode session, whose one machine is all the storage there is, gets a folder of
+    its own when none is set; on a cluster an unset folder is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridelake-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder for staged tables and zones"
