@@ -4,6 +4,7 @@ from ridelake.sources.csv import (
     csv_read_strict,
     csv_scan_infer,
     csv_scan_schema,
+    csv_sink_append,
     csv_sink_overwrite,
     delimited_scan_typed,
 )
@@ -13,6 +14,7 @@ __all__ = [
     "csv_read_strict",
     "csv_scan_infer",
     "csv_scan_schema",
+    "csv_sink_append",
     "csv_sink_overwrite",
     "delimited_scan_typed",
     "read_table",

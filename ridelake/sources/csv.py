@@ -32,7 +32,7 @@ _WRITE_OPTIONS = {
 # On read, Spark turns any value equal to ``nullValue`` into NULL after quoted empty strings
 # became ``emptyValue``; a sentinel that never occurs in text keeps "" apart from an empty field
 # (which the parser still reads as NULL).
-_READ_OPTIONS = {
+READ_OPTIONS = {
     **_DIALECT,
     "nullValue": "\u0000",
     "emptyValue": "",
@@ -51,6 +51,14 @@ def csv_sink_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
+def csv_sink_append(df: DataFrame, path: str) -> None:
+    """Add CSV files (a header line in each) to the folder at ``path``, keeping what it holds.
+
+    This is how new files land beside earlier ones in a landing folder that a stream watches.
+    """
+    df.write.mode("append").options(**_WRITE_OPTIONS).csv(path)
+
+
 def csv_scan_infer(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with names from the header and types inferred from every value.
 
@@ -58,7 +66,7 @@ def csv_scan_infer(spark: SparkSession, path: str) -> DataFrame:
     double, timestamp (``yyyy-MM-dd HH:mm:ss``), else string; an all-empty column is string.
     """
     return (
-        spark.read.options(**_READ_OPTIONS)
+        spark.read.options(**READ_OPTIONS)
         .option("inferSchema", "true")
         .option("samplingRatio", "1.0")
         .option("preferDate", "false")
@@ -69,7 +77,7 @@ def csv_scan_infer(spark: SparkSession, path: str) -> DataFrame:
 def csv_scan_schema(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV with a declared schema; values that do not parse become NULL."""
     return (
-        spark.read.options(**_READ_OPTIONS)
+        spark.read.options(**READ_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "true")
         .schema(schema)
@@ -94,7 +102,7 @@ def csv_read_strict(spark: SparkSession, path: str, schema: StructType) -> DataF
     values; ``FAILFAST`` does the same for a malformed row.
     """
     return (
-        spark.read.options(**_READ_OPTIONS)
+        spark.read.options(**READ_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .schema(schema)
