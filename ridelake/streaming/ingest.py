@@ -9,16 +9,22 @@ they are, repeats included.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ridelake.streaming.source import ride_file_stream, run_until_caught_up
+from ridelake.schemas import RIDE_FEED_SCHEMA
+from ridelake.streaming.source import csv_file_stream, run_until_caught_up
 
 
 def ingest_ride_files(
-    spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_dir: str
+    spark: SparkSession,
+    landing_dir: str,
+    raw_dir: str,
+    checkpoint_dir: str,
+    schema: StructType = RIDE_FEED_SCHEMA,
 ) -> None:
-    """Take every ride file now in ``landing_dir`` that was not taken before into ``raw_dir``."""
+    """Take every file now in ``landing_dir`` that was not taken before into ``raw_dir``."""
     query = (
-        ride_file_stream(spark, landing_dir)
+        csv_file_stream(spark, landing_dir, schema)
         .writeStream.format("parquet")
         .option("path", raw_dir)
         .option("checkpointLocation", checkpoint_dir)
