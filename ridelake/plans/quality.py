@@ -160,6 +160,27 @@ def schema_match_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return schema_match_report(spark, inferred)
 
 
+def table_checks(
+    staged: DataFrame, table: str, min_checks: dict[str, float] | None = None
+) -> DataFrame:
+    """NULL counts of every column and minimum-value counts, from one aggregate over a table."""
+    min_checks = {c: m for c, m in (min_checks or {}).items() if c in staged.columns}
+    counts = staged.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"null|{c}") for c in staged.columns],
+        *[F.count_if(F.col(c) < F.lit(m)).alias(f"min|{c}") for c, m in min_checks.items()],
+    )
+    pairs = [("not_null", c, f"null|{c}") for c in staged.columns] + [
+        ("min_value", c, f"min|{c}") for c in min_checks
+    ]
+    stack = ", ".join(f"'{check}', '{col}', `{alias}`" for check, col, alias in pairs)
+    return _report(
+        counts.selectExpr(
+            f"'{table}' AS table_name",
+            f"stack({len(pairs)}, {stack}) AS (check_name, column_name, violations)",
+        )
+    )
+
+
 def gate_reports(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -169,14 +190,15 @@ def gate_reports(
     """Every check of the gate as report rows; no check stops the others.
 
     Each table is staged once as CSV; its schema is inferred from the staged files and its NULL
-    and fare checks run on the staged rows, so what is judged is exactly what would be loaded.
+    and fare checks run on the staged rows in one aggregate, so what is judged is exactly what
+    would be loaded.
     """
     parts = []
     for table, df in tables.items():
         staged = write_and_infer(df, f"{staging_dir}/{table}")
-        parts.append(null_counts(staged, table) if staged.columns else None)
-        if table == "ride" and "fare" in staged.columns:
-            parts.append(min_value_report(staged, "ride", "fare", fare_minimum))
+        mins = {"fare": fare_minimum} if table == "ride" else {}
+        if staged.columns:
+            parts.append(table_checks(staged, table, mins))
         schema = schema_match(spark, staged, table)
         parts.append(
             schema.groupBy("table_name").agg(
@@ -185,7 +207,7 @@ def gate_reports(
                 F.count_if(~F.col("passed")).alias("violations"),
             ).transform(_report)
         )
-    return reduce(DataFrame.unionByName, [p for p in parts if p is not None])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def verdict(reports: DataFrame) -> DataFrame:
