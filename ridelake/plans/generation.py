@@ -13,7 +13,7 @@ listed under the few buckets it touches), so no range join or nested loop is nee
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import derive_fare, seeded_hash
@@ -182,9 +182,15 @@ def normalize_key_weights_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def with_occurrence(trips: DataFrame, columns: list[str]) -> DataFrame:
-    """Number identical rows 1..k so that each repeat draws on its own, deterministically."""
-    w = Window.partitionBy(*columns).orderBy(*columns)
-    return trips.withColumn("_occ", F.row_number().over(w))
+    """Number identical rows 1..k so that each repeat draws on its own, deterministically.
+
+    Identical rows are counted with a hash aggregate and expanded again, which numbers the
+    copies without sorting; the output is the same multiset of rows.
+    """
+    counted = trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.select(
+        *columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_occ")
+    )
 
 
 def assign_uniform(

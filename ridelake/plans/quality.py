@@ -325,22 +325,19 @@ def orphan_ride_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def ride_duplicate_report(rides: DataFrame) -> DataFrame:
     """Raw ride IDs landed more than once: copies, files, agreement and landing span.
 
-    Copies agree when the 14 ride columns hash alike; hashing keeps the per-ID state to a few
-    numbers instead of collecting rows, so a heavily repeated ID costs no memory.
+    Copies agree when the smallest and the largest of their 14 ride columns (as one struct) are
+    equal; the per-ID state is two rows, never a list, so a heavily repeated ID costs no memory.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in RIDE_COLUMNS])
     exact = F.struct(*[F.col(c) for c in RIDE_COLUMNS])
     agg = rides.groupBy("id").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("src_file").alias("files"),
-        F.min(row_hash).alias("_hmin"),
-        F.max(row_hash).alias("_hmax"),
         F.min(exact).alias("_rmin"),
         F.max(exact).alias("_rmax"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    identical = (F.col("_hmin") == F.col("_hmax")) & F.col("_rmin").eqNullSafe(F.col("_rmax"))
+    identical = F.col("_rmin").eqNullSafe(F.col("_rmax"))
     return agg.where(F.col("occurrences") > 1).select(
         "id",
         F.col("occurrences").cast("bigint"),
