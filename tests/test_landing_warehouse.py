@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from oracle_compare import assert_same_rows
 
 from ridelake.plans import cleaning, landing, warehouse
 

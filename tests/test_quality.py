@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_same_rows
+from oracle_compare import assert_same_rows
 
 from ridelake.plans import quality, rides
 
