@@ -5,6 +5,10 @@ the table is range-partitioned on the key, each range is summed on its own, and
 offset is the total of the ranges before it. Only the per-range totals (one row per range) are
 brought together, so the work spreads over the cluster. The results equal the global ones in key
 order whatever the partitioning, because ranges are contiguous and ordered.
+
+Range boundaries come from sampling, so the range-partitioned table is checkpointed (to the
+session's shared checkpoint folder) before it is read twice: the per-range totals and the
+per-row sums then see the very same ranges, and a lost executor does not re-sample them.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.session import work_root
+
 
 def running_total_in_key_order(
     df: DataFrame,
@@ -27,17 +33,18 @@ def running_total_in_key_order(
     spark = df.sparkSession
     if ranges is None:
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    work_root(spark)
     ranged = (
         df.withColumn("_val", value.cast("bigint"))
         .repartitionByRange(ranges, F.col(key))
         .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
     )
     w = Window.partitionBy("_range").orderBy(F.col(key))
     local = ranged.withColumn(
         "_local", F.coalesce(F.sum("_val").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                              F.lit(0))
     )
-    # Both branches read the same range exchange (Spark reuses it), so ranges agree.
     totals = ranged.groupBy("_range").agg(F.sum("_val").alias("_n"))
     # One row per range: a bounded table, so the running sum and broadcast are cheap.
     offsets = totals.select(
