@@ -2,10 +2,10 @@
 
 Splitting a key's events into sessions by gaps needs them in time order. A window over all rides of
 one driver puts a fleet driver with a large share of all rides into one task. Here each key's
-events are first sessionized within (key, date) chunks in parallel; then the chunk sessions, a few
-per key and day, are stitched: a chunk session joins the previous one when the gap between the
-previous session's last event and its first event is within the limit. The result equals a
-single ordered pass over all events of the key.
+events are first sessionized within (key, hour) chunks in parallel; then the chunk sessions, at
+most a few per key and hour, are stitched: a chunk session joins the previous one when the gap
+between the previous session's last event and its first event is within the limit. The result
+equals a single ordered pass over all events of the key.
 """
 
 from __future__ import annotations
@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from ridelake.functions import seconds_between
 
 
+def hour_chunk(ts: str) -> Column:
+    """The clock hour of a zoneless timestamp as text ('yyyy-MM-dd HH'), ordered like time."""
+    return F.date_format(F.col(ts), "yyyy-MM-dd HH")
+
+
 def sessionize(
     df: DataFrame,
     key: str,
@@ -30,7 +35,7 @@ def sessionize(
     ``session_last`` (last ``ts``) besides. Equal timestamps always share a session.
     """
     rows = df.select(
-        key, ts, F.to_date(ts).alias("_chunk"), *[c.alias(n) for n, (c, _) in aggs.items()]
+        key, ts, hour_chunk(ts).alias("_chunk"), *[c.alias(n) for n, (c, _) in aggs.items()]
     )
     w = Window.partitionBy(key, "_chunk").orderBy(ts)
     prev = F.lag(ts).over(w)

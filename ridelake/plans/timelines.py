@@ -1,7 +1,7 @@
 """Time-line reports: concurrency, driver utilization and shifts, customer gaps, daily series.
 
 Each job is arranged so that no ordered pass sees more than a bounded slice: per-instant event
-sums for sweeps, per-day chunks for sessions and gaps, per-value counts for percentiles, and
+sums for sweeps, per-hour chunks for sessions and gaps, per-value counts for percentiles, and
 one row per calendar day for moving averages.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import cents, epoch_micros_ntz, seconds_between
 from ridelake.functions.expressions import FARE_DECIMAL
 from ridelake.operators.intervals import busy_seconds_per_day, peak_per_day, split_at_midnight
-from ridelake.operators.sessions import sessionize
+from ridelake.operators.sessions import hour_chunk, sessionize
 from ridelake.plans.cleaning import CLEAN_RIDE_SQL, rides_with_clean_keys
 
 
@@ -81,32 +81,32 @@ def driver_shift_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_ride_gaps(rides: DataFrame) -> DataFrame:
     """For each ride, the same customer's latest strictly earlier pickup and the gap to it.
 
-    Rides are ordered within (customer, date) chunks; the first rides of a chunk take the last
-    pickup of the customer's previous active date from a per-date summary, so a customer with a
+    Rides are ordered within (customer, hour) chunks; the first rides of a chunk take the last
+    pickup of the customer's previous active hour from a per-hour summary, so a customer with a
     large share of all rides is spread over many tasks.
     """
     r = rides.where(F.col("customer_id").isNotNull()).select(
         "id",
         "customer_id",
         "pickup_datetime",
-        F.to_date("pickup_datetime").alias("_day"),
+        hour_chunk("pickup_datetime").alias("_hour"),
         epoch_micros_ntz("pickup_datetime").alias("_x"),
     )
     # Same-instant rides share the previous pickup: a range frame ending one microsecond earlier.
     w = (
-        Window.partitionBy("customer_id", "_day")
+        Window.partitionBy("customer_id", "_hour")
         .orderBy("_x")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    within = r.withColumn("_prev_in_day", F.max("pickup_datetime").over(w))
-    days = r.groupBy("customer_id", "_day").agg(F.max("pickup_datetime").alias("_last"))
-    prev_day = days.select(
+    within = r.withColumn("_prev_in_hour", F.max("pickup_datetime").over(w))
+    hours = r.groupBy("customer_id", "_hour").agg(F.max("pickup_datetime").alias("_last"))
+    prev_hour = hours.select(
         "customer_id",
-        "_day",
-        F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_day")).alias("_prev_day"),
+        "_hour",
+        F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_hour")).alias("_prev_hour"),
     )
-    joined = within.join(prev_day, ["customer_id", "_day"])
-    prev = F.coalesce("_prev_in_day", "_prev_day")
+    joined = within.join(prev_hour, ["customer_id", "_hour"])
+    prev = F.coalesce("_prev_in_hour", "_prev_hour")
     return joined.select(
         "id",
         "customer_id",
