@@ -515,6 +515,91 @@ def od_flow_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return od_flow_matrix(rides_with_clean_keys(spark, base_dir))
 
 
+# --- operations --------------------------------------------------------------------------
+
+
+def hourly_supply_demand(rides: DataFrame) -> DataFrame:
+    """Per clock hour of pickup: rides started, drivers who started one, rides per driver."""
+    agg = rides.groupBy(F.window("pickup_datetime", "1 hour").start.alias("hour_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("ride_count"),
+        F.count_distinct("driver_id").cast("bigint").alias("active_drivers"),
+        fare_total("fare").alias("total_fare"),
+    )
+    return agg.select(
+        "hour_start",
+        "ride_count",
+        "active_drivers",
+        F.when(F.col("active_drivers") > 0, F.col("ride_count") / F.col("active_drivers")).alias(
+            "rides_per_driver"
+        ),
+        "total_fare",
+    )
+
+
+def hourly_supply_demand_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hourly_supply_demand(rides_with_clean_keys(spark, base_dir))
+
+
+def customer_churn_risk(rides: DataFrame, idle_days: int = 30) -> DataFrame:
+    """Per customer key: rides, spend, last pickup, days idle as of the latest pickup date,
+    and whether that exceeds ``idle_days``."""
+    keyed = rides.where(F.col("customer_id").isNotNull())
+    per_customer = keyed.groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("ride_count"),
+        fare_total("fare").alias("total_fare"),
+        F.max("pickup_datetime").alias("last_pickup"),
+    )
+    # The as-of date is one row: a proven-small broadcast.
+    as_of = rides.agg(F.max(F.to_date("pickup_datetime")).alias("_as_of"))
+    idle = F.datediff(F.col("_as_of"), F.to_date("last_pickup")).cast("int")
+    return per_customer.crossJoin(F.broadcast(as_of)).select(
+        "customer_id",
+        "ride_count",
+        "total_fare",
+        "last_pickup",
+        idle.alias("days_since_last"),
+        (idle > idle_days).alias("at_risk"),
+    )
+
+
+def customer_churn_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customer_churn_risk(rides_with_clean_keys(spark, base_dir))
+
+
+# Average speeds outside these bounds point at meter or GPS faults.
+MAX_PLAUSIBLE_KMH = 150.0
+MIN_PLAUSIBLE_KMH = 1.0
+SLOW_CHECK_MIN_SECONDS = 600
+
+
+def driver_speed_outliers(rides: DataFrame) -> DataFrame:
+    """Per driver: rides with a computable speed, too fast, too slow, and the outlier share."""
+    with_driver = rides.select("driver_id", "trip_duration", "pickup_latitude",
+                               "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
+    dist = haversine_km("pickup_latitude", "pickup_longitude", "dropoff_latitude",
+                        "dropoff_longitude")
+    speed = F.when(F.col("trip_duration") > 0, dist / (F.col("trip_duration") / F.lit(3600.0)))
+    rows = with_driver.where(F.col("driver_id").isNotNull()).select(
+        "driver_id", "trip_duration", speed.alias("speed_kmh")
+    ).where(F.col("speed_kmh").isNotNull())
+    fast = F.col("speed_kmh") > MAX_PLAUSIBLE_KMH
+    slow = (F.col("speed_kmh") < MIN_PLAUSIBLE_KMH) & (
+        F.col("trip_duration") >= SLOW_CHECK_MIN_SECONDS
+    )
+    agg = rows.groupBy("driver_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rides_with_speed"),
+        F.count_if(fast).cast("bigint").alias("too_fast"),
+        F.count_if(slow).cast("bigint").alias("too_slow"),
+    )
+    return agg.withColumn(
+        "outlier_share", (F.col("too_fast") + F.col("too_slow")) / F.col("rides_with_speed")
+    )
+
+
+def driver_speed_outliers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return driver_speed_outliers(rides_with_clean_keys(spark, base_dir))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 
 _FARE_SUM = "coalesce(sum(TRY_CAST(fare AS DECIMAL(20,2))), 0)::DOUBLE"
@@ -740,3 +825,43 @@ SELECT from_lat, from_lon, to_lat, to_lon, count(*)::BIGINT AS ride_count,
        avg(trip_duration)::DOUBLE AS avg_duration, {_FARE_SUM} AS total_fare
 FROM c WHERE from_lat IS NOT NULL AND to_lat IS NOT NULL GROUP BY ALL
 """
+
+HOURLY_SUPPLY_DEMAND_SQL = f"""
+WITH r AS ({CLEAN_RIDE_SQL})
+SELECT date_trunc('hour', pickup_datetime) AS hour_start, count(*)::BIGINT AS ride_count,
+       count(DISTINCT driver_id)::BIGINT AS active_drivers,
+       CASE WHEN count(DISTINCT driver_id) > 0
+            THEN count(*)::DOUBLE / count(DISTINCT driver_id) END AS rides_per_driver,
+       {_FARE_SUM} AS total_fare
+FROM r GROUP BY 1
+"""
+
+CUSTOMER_CHURN_RISK_SQL = f"""
+WITH r AS ({CLEAN_RIDE_SQL}),
+a AS (SELECT max(pickup_datetime::DATE) AS as_of FROM r),
+c AS (SELECT customer_id, count(*)::BIGINT AS ride_count, {_FARE_SUM} AS total_fare,
+             max(pickup_datetime) AS last_pickup
+      FROM r WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, ride_count, total_fare, last_pickup,
+       date_diff('day', last_pickup::DATE, as_of)::INTEGER AS days_since_last,
+       date_diff('day', last_pickup::DATE, as_of) > 30 AS at_risk
+FROM c, a
+"""
+
+DRIVER_SPEED_OUTLIERS_SQL = f"""
+WITH r AS ({CLEAN_RIDE_SQL}),
+s AS (SELECT driver_id, trip_duration,
+             CASE WHEN trip_duration > 0 THEN
+               2 * 6371.0 * asin(least(1.0, sqrt(
+                 pow(sin(radians(dropoff_latitude - pickup_latitude) / 2), 2)
+                 + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))
+                   * pow(sin(radians(dropoff_longitude - pickup_longitude) / 2), 2))))
+               / (trip_duration / 3600.0) END AS v
+      FROM r WHERE driver_id IS NOT NULL)
+SELECT driver_id, count(*)::BIGINT AS rides_with_speed,
+       count(*) FILTER (WHERE v > 150.0)::BIGINT AS too_fast,
+       count(*) FILTER (WHERE v < 1.0 AND trip_duration >= 600)::BIGINT AS too_slow,
+       (count(*) FILTER (WHERE v > 150.0) + count(*) FILTER (WHERE v < 1.0 AND trip_duration >= 600))
+         ::DOUBLE / count(*) AS outlier_share
+FROM s WHERE v IS NOT NULL GROUP BY driver_id
+"""

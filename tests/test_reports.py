@@ -26,6 +26,9 @@ CASES = [
     (reports.trip_distance_speed_job, reports.TRIP_DISTANCE_SPEED_SQL),
     (reports.pickup_grid_hourly_counts_job, reports.PICKUP_GRID_HOURLY_COUNTS_SQL),
     (reports.od_flow_matrix_job, reports.OD_FLOW_MATRIX_SQL),
+    (reports.hourly_supply_demand_job, reports.HOURLY_SUPPLY_DEMAND_SQL),
+    (reports.customer_churn_risk_job, reports.CUSTOMER_CHURN_RISK_SQL),
+    (reports.driver_speed_outliers_job, reports.DRIVER_SPEED_OUTLIERS_SQL),
     (dimensions.customer_dimension_dedup_job, dimensions.CUSTOMER_DIMENSION_DEDUP_SQL),
     (dimensions.driver_dimension_dedup_job, dimensions.DRIVER_DIMENSION_DEDUP_SQL),
     (dimensions.dimension_duplicate_keys_job, dimensions.DIMENSION_DUPLICATE_KEYS_SQL),
