@@ -30,10 +30,16 @@ def clean_key(col: Column | str, width: int) -> Column:
     return F.trim(strip_prefix(col, width)).try_cast("int")
 
 
-def derive_fare(duration: Column | str) -> Column:
-    """A tenth of the trip duration, as a double (663 gives 66.3; NULL stays NULL)."""
+def derive_fare(duration: Column | str, rate: str = "0.1") -> Column:
+    """Duration times ``rate`` as a double (663 gives 66.3 at 0.1; NULL stays NULL).
+
+    The product is taken in decimal arithmetic and converted once, so 663 x 0.1 is the double
+    nearest to 66.3; a double multiply would give 66.30000000000001 for many durations.
+    """
     d = F.col(duration) if isinstance(duration, str) else duration
-    return d.cast("double") / F.lit(10.0)
+    if rate == "0.1":
+        return d.cast("double") / F.lit(10.0)
+    return (d.cast("decimal(20,0)") * F.lit(rate).cast("decimal(20,10)")).cast("double")
 
 
 def cents(fare: Column | str) -> Column:

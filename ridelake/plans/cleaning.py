@@ -29,6 +29,12 @@ def strip_id_prefix(df: DataFrame, widths: dict[str, int]) -> DataFrame:
     return df.withColumns({c: clean_key(c, w) for c, w in widths.items()})
 
 
+def retype_keys(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Read already-stripped key text as int ('0012345' gives 12345; '' and out-of-range give
+    NULL), leaving every other column's type as it is."""
+    return df.withColumns({c: F.trim(F.col(c)).try_cast("int") for c in columns})
+
+
 def clean_rides(rides: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The 14 ride columns with clean int keys (plus any ``keep`` columns after them)."""
     cols = RIDE_COLUMNS + list(keep or [])
@@ -119,8 +125,3 @@ FROM (SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY driver_name A
       FROM ({CLEAN_DRIVER_SQL}) WHERE driver_id IS NOT NULL)
 WHERE rn = 1
 """
-
-
-def key_columns_only(df: DataFrame) -> DataFrame:
-    """Drop rows whose first column (the key) is NULL."""
-    return df.where(F.col(df.columns[0]).isNotNull())

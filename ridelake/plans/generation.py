@@ -33,22 +33,30 @@ from ridelake.sources import csv_scan_schema, csv_sink_overwrite, feeds
 # Generated keys are a prefix and a 7-digit number in 1000000..9999999.
 KEY_LOW = 1_000_000
 KEY_SPAN = 9_000_000
-# A multiplier coprime with 9,000,000 (= 2^6 * 3^2 * 5^6) makes i -> (a*i + b) mod 9,000,000 a
-# permutation, so the first n numbers are distinct without any shared state.
+# A multiplier coprime with 9,000,000 (= 2^6 * 3^2 * 5^6), and with every 9 * 10^k, makes
+# i -> (a*i + b) mod span a permutation, so the first n numbers are distinct without shared state.
 KEY_MULTIPLIER = 5_562_307
 DEFAULT_SEED = 42
 # Raw member weights are integers 1..WEIGHT_LEVELS drawn uniformly.
 WEIGHT_LEVELS = 1_000_000
 
 
-def unique_prefixed_ids(spark: SparkSession, n: int, prefix: str, seed: int) -> DataFrame:
-    """``n`` distinct IDs ``prefix`` + 7 digits, with the row number ``i`` they belong to."""
-    if n > KEY_SPAN:
-        raise ValueError(f"at most {KEY_SPAN} distinct 7-digit keys exist; asked for {n}")
+def unique_prefixed_ids(
+    spark: SparkSession, n: int, prefix: str, seed: int, digits: int = 7
+) -> DataFrame:
+    """``n`` distinct IDs ``prefix`` + a ``digits``-digit number (no leading zero), with the row
+    number ``i`` they belong to. Keys stay within int range up to 9 digits."""
+    if not 2 <= digits <= 9:
+        raise ValueError("digits must lie in 2..9 so that keys read back as int")
+    low = 10 ** (digits - 1)
+    span = 9 * low
+    if n > span:
+        raise ValueError(f"at most {span} distinct {digits}-digit keys exist; asked for {n}")
     if n < 0:
         raise ValueError("n must not be negative")
-    offset = (seed * 7_919 + 104_729) % KEY_SPAN
-    number = F.lit(KEY_LOW) + (F.col("id") * KEY_MULTIPLIER + offset) % KEY_SPAN
+    # The multiplier must be coprime with the span (= 2^a * 3^2 * 5^b): not divisible by 2, 3, 5.
+    offset = (seed * 7_919 + 104_729) % span
+    number = F.lit(low) + (F.col("id") * KEY_MULTIPLIER + offset) % span
     return spark.range(n).select(
         F.col("id").alias("i"), F.concat(F.lit(prefix), number.cast("string")).alias("key")
     )

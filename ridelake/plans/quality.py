@@ -31,7 +31,7 @@ from ridelake.plans.cleaning import (
     clean_drivers,
     clean_rides,
 )
-from ridelake.schemas import CONTRACT_TYPES, RIDE_COLUMNS, TRIP_COLUMNS
+from ridelake.schemas import EXPECTED_SCHEMAS, RIDE_COLUMNS, TRIP_COLUMNS
 from ridelake.session import new_run_dir
 from ridelake.sources import csv_scan_infer, csv_sink_overwrite, feeds
 
@@ -87,7 +87,7 @@ def min_value_report(
 
 
 def type_name(dtype: DataType) -> str:
-    """Contract name of a Spark type; zoned and zoneless timestamps are both 'timestamp'."""
+    """Expected-schema name of a Spark type; zoned and zoneless timestamps are both 'timestamp'."""
     if isinstance(dtype, (TimestampType, TimestampNTZType)):
         return "timestamp"
     if isinstance(dtype, IntegerType):
@@ -102,13 +102,13 @@ def type_name(dtype: DataType) -> str:
 
 
 def schema_match(spark: SparkSession, actual: DataFrame, table: str) -> DataFrame:
-    """Compare a table's schema with its contract position by position (case-sensitive names).
+    """Compare a table's schema with its expected schema position by position (case-sensitive names).
 
     Only the schema is compared, so nothing is scanned here; the types being judged are the ones
     inferred when the table was read.
     """
     got = [f"{f.name}:{type_name(f.dataType)}" for f in actual.schema.fields]
-    want = [f"{n}:{t}" for n, t in CONTRACT_TYPES[table]]
+    want = [f"{n}:{t}" for n, t in EXPECTED_SCHEMAS[table]]
     rows = []
     for i in range(max(len(got), len(want))):
         a = got[i] if i < len(got) else None
@@ -475,7 +475,7 @@ NULL_COUNT_REPORT_SQL = "\nUNION ALL\n".join(
         ("driver", CLEAN_DRIVER_SQL),
         ("ride", CLEAN_RIDE_SQL),
     ]
-    for c, _ in CONTRACT_TYPES[t]
+    for c, _ in EXPECTED_SCHEMAS[t]
 )
 
 NEGATIVE_FARE_REPORT_SQL = f"""

@@ -29,7 +29,7 @@ def _ddl(schema: StructType) -> str:
 
 
 def clean_schemas(spark: SparkSession, base_dir: str) -> dict[str, StructType]:
-    """The clean contract's schemas, derived from the landed files' schemas (no rows read)."""
+    """The clean layout's schemas, derived from the landed files' schemas (no rows read)."""
     return {
         "customer": clean_customers(feeds.customer_feed(spark, base_dir)).schema,
         "driver": clean_drivers(feeds.driver_feed(spark, base_dir)).schema,
@@ -131,11 +131,13 @@ def publish_by_pickup_date(rides: DataFrame, path: str) -> None:
     """Write clean rides partitioned by pickup date, replacing only the dates present.
 
     Dynamic partition overwrite is set on the writer, not the session, so other writes keep
-    their own mode. Rows with a NULL pickup go to the NULL partition.
+    their own mode. Rows with a NULL pickup go to the NULL partition. The ``rebalance`` hint
+    clusters rows by date so each date gets few files, while adaptive execution splits a large
+    date over several tasks of the advisory size instead of sending a whole day to one task.
     """
     (
         rides.withColumn("pickup_date", F.to_date("pickup_datetime"))
-        .repartition("pickup_date")
+        .hint("rebalance", "pickup_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("pickup_date")

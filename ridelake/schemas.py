@@ -1,4 +1,4 @@
-"""Table layouts: the landed feeds, the clean contract and the warehouse's typed view."""
+"""Table layouts: the landed feeds, the clean layout and the warehouse's typed view."""
 
 from __future__ import annotations
 
@@ -100,13 +100,13 @@ def _with_int_keys(fields: list[tuple[str, object]], keys: set[str]) -> StructTy
     return _struct([(n, IntegerType() if n in keys else t) for n, t in fields])
 
 
-# The clean contract: keys stripped of their prefixes and typed as int.
+# The clean layout: keys stripped of their prefixes and typed as int.
 CLEAN_RIDE_SCHEMA = _with_int_keys(RIDE_FIELDS, {"id", "driver_id", "customer_id"})
 CLEAN_CUSTOMER_SCHEMA = _with_int_keys(CUSTOMER_FIELDS, {"customer_id"})
 CLEAN_DRIVER_SCHEMA = _with_int_keys(DRIVER_FIELDS, {"driver_id"})
 
-# The schema gate's contract, as 'name:type' with the type names CSV inference reports.
-CONTRACT_TYPES = {
+# The schema gate's expected schemas, as 'name:type' with the type names CSV inference reports.
+EXPECTED_SCHEMAS = {
     "customer": [
         ("customer_id", "int"),
         ("customer_name", "string"),

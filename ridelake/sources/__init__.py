@@ -6,6 +6,7 @@ from ridelake.sources.csv import (
     csv_scan_schema,
     csv_sink_append,
     csv_sink_overwrite,
+    csv_sink_timestamp_format,
     delimited_scan_typed,
 )
 from ridelake.sources.feeds import read_table, table_path
@@ -16,6 +17,7 @@ __all__ = [
     "csv_scan_schema",
     "csv_sink_append",
     "csv_sink_overwrite",
+    "csv_sink_timestamp_format",
     "delimited_scan_typed",
     "read_table",
     "table_path",

@@ -51,6 +51,12 @@ def csv_sink_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
+def csv_sink_timestamp_format(df: DataFrame, path: str, fmt: str = TIME_FORMAT) -> None:
+    """As ``csv_sink_overwrite``, with zoned and zoneless times written in ``fmt``."""
+    options = {**_WRITE_OPTIONS, "timestampFormat": fmt, "timestampNTZFormat": fmt}
+    df.write.mode("overwrite").options(**options).csv(path)
+
+
 def csv_sink_append(df: DataFrame, path: str) -> None:
     """Add CSV files (a header line in each) to the folder at ``path``, keeping what it holds.
 
