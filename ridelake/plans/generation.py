@@ -299,6 +299,25 @@ def enrich_trips_weighted(
     )
 
 
+def build_rides(
+    trips: DataFrame,
+    drivers: DataFrame,
+    customers: DataFrame,
+    seed: int = DEFAULT_SEED,
+    layout: str = "standard",
+) -> DataFrame:
+    """Rides from trips in either layout.
+
+    ``standard``: the trip columns, then uniformly drawn driver and customer keys and the fare.
+    ``alternate``: ride_id, cus_id and driver_id first, keys drawn by their random weights.
+    """
+    if layout == "standard":
+        return enrich_trips_uniform(trips, drivers, customers, seed)
+    if layout == "alternate":
+        return enrich_trips_weighted(trips, drivers, customers, seed)
+    raise ValueError(f"unknown ride layout {layout!r}")
+
+
 def enrich_trips_uniform_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'landing')}/ride_data"
     rides = enrich_trips_uniform(
