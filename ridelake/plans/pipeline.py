@@ -14,6 +14,8 @@ No scheduling or mail is involved: the returned rows state the outcome.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.plans.cleaning import clean_customers, clean_drivers, clean_rides, write_zone
@@ -48,8 +50,10 @@ def daily_warehouse_refresh(
         "customer": (customers.select(*CUSTOMER_SCHEMA.fieldNames()), CUSTOMER_SCHEMA),
         "driver": (drivers.select(*DRIVER_SCHEMA.fieldNames()), DRIVER_SCHEMA),
     }
-    raw = {}
-    for name, (df, schema) in landed.items():
+    cleaners = {"customer": clean_customers, "driver": clean_drivers, "ride": clean_rides}
+
+    def land_ingest_clean(name: str) -> DataFrame:
+        df, schema = landed[name]
         land_once(df, f"{run_dir}/landing/{name}_data")
         ingest_ride_files(
             spark,
@@ -58,12 +62,12 @@ def daily_warehouse_refresh(
             f"{run_dir}/checkpoints/{name}_data",
             schema,
         )
-        raw[name] = read_raw_zone(spark, f"{run_dir}/raw/{name}_data")
-    clean = {
-        "customer": write_zone(clean_customers(raw["customer"]), f"{run_dir}/clean/customer"),
-        "driver": write_zone(clean_drivers(raw["driver"]), f"{run_dir}/clean/driver"),
-        "ride": write_zone(clean_rides(raw["ride"]), f"{run_dir}/clean/ride"),
-    }
+        raw = read_raw_zone(spark, f"{run_dir}/raw/{name}_data")
+        return write_zone(cleaners[name](raw), f"{run_dir}/clean/{name}")
+
+    # The three tables are independent until the gate: run their chains as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(landed)) as pool:
+        clean = dict(zip(landed, pool.map(land_ingest_clean, landed)))
     return gated_publish(spark, clean, db, f"{run_dir}/warehouse", f"{run_dir}/staging")
 
 

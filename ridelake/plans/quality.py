@@ -7,6 +7,7 @@ aggregate over that table, instead of one job per column.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -191,11 +192,18 @@ def gate_reports(
 
     Each table is staged once as CSV; its schema is inferred from the staged files and its NULL
     and fare checks run on the staged rows in one aggregate, so what is judged is exactly what
-    would be loaded.
+    would be loaded. The tables are independent, so they are staged by concurrent Spark jobs.
     """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        staged_tables = dict(
+            zip(
+                tables,
+                pool.map(lambda item: write_and_infer(item[1], f"{staging_dir}/{item[0]}"),
+                         tables.items()),
+            )
+        )
     parts = []
-    for table, df in tables.items():
-        staged = write_and_infer(df, f"{staging_dir}/{table}")
+    for table, staged in staged_tables.items():
         mins = {"fare": fare_minimum} if table == "ride" else {}
         if staged.columns:
             parts.append(table_checks(staged, table, mins))

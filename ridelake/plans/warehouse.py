@@ -12,6 +12,8 @@ rerun repairs it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -98,18 +100,23 @@ def gated_publish(
     ``rows_published`` (the staged row count when published, 0 when rejected). The per-check
     report is kept under ``staging_dir/report``.
     """
-    staged = {}
-    for name, df in tables.items():
+    def stage(item: tuple[str, DataFrame]) -> DataFrame:
+        name, df = item
         df.write.mode("overwrite").parquet(f"{staging_dir}/{name}")
-        staged[name] = spark.read.parquet(f"{staging_dir}/{name}")
+        return spark.read.parquet(f"{staging_dir}/{name}")
+
+    # The three tables are independent: stage them, and later load them, by concurrent jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        staged = dict(zip(tables, pool.map(stage, tables.items())))
     reports = gate_reports(spark, staged, f"{staging_dir}/checked")
     reports.write.mode("overwrite").parquet(f"{staging_dir}/report")
     passed = verdict(spark.read.parquet(f"{staging_dir}/report")).first()["passed"]
-    counts = {name: df.count() for name, df in staged.items()} if passed else {}
+    counts = {}
     if passed:
         create_warehouse_tables(spark, db, location, {n: d.schema for n, d in staged.items()})
-        for name, df in staged.items():
-            overwrite_load(df, f"`{db}`.`{name}`")
+        with ThreadPoolExecutor(max_workers=max(1, len(staged))) as pool:
+            counts = dict(zip(staged, pool.map(lambda d: d.count(), staged.values())))
+            list(pool.map(lambda kv: overwrite_load(kv[1], f"`{db}`.`{kv[0]}`"), staged.items()))
     status = "published" if passed else "rejected"
     rows = [(name, status, counts.get(name, 0)) for name in tables]
     return spark.createDataFrame(
