@@ -24,7 +24,7 @@ from ridelake.plans.warehouse import gated_publish
 from ridelake.schemas import CUSTOMER_SCHEMA, DRIVER_SCHEMA, RIDE_SCHEMA
 from ridelake.session import new_database_name, new_run_dir
 from ridelake.sources import csv_sink_overwrite, feeds
-from ridelake.streaming.ingest import ingest_ride_files, read_raw_zone
+from ridelake.streaming.ingest import ingest_landed_files, read_raw_zone
 from ridelake.streaming.source import path_exists
 
 
@@ -55,7 +55,7 @@ def daily_warehouse_refresh(
     def land_ingest_clean(name: str) -> DataFrame:
         df, schema = landed[name]
         land_once(df, f"{run_dir}/landing/{name}_data")
-        ingest_ride_files(
+        ingest_landed_files(
             spark,
             f"{run_dir}/landing/{name}_data",
             f"{run_dir}/raw/{name}_data",

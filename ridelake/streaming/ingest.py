@@ -15,7 +15,7 @@ from ridelake.schemas import RIDE_FEED_SCHEMA
 from ridelake.streaming.source import csv_file_stream, run_until_caught_up
 
 
-def ingest_ride_files(
+def ingest_landed_files(
     spark: SparkSession,
     landing_dir: str,
     raw_dir: str,

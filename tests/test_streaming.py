@@ -29,11 +29,11 @@ def test_ingest_takes_each_file_once_and_resumes(spark, tmp_path):
     land, raw, ck = (str(tmp_path / x) for x in ("land", "raw", "ck"))
     first = [_ride("id1", "2025-01-01 10:00:00", "f1", "2025-01-02 02:00:00")] * 2
     _land(spark, land, first)
-    ingest.ingest_ride_files(spark, land, raw, ck)
-    ingest.ingest_ride_files(spark, land, raw, ck)
+    ingest.ingest_landed_files(spark, land, raw, ck)
+    ingest.ingest_landed_files(spark, land, raw, ck)
     assert ingest.read_raw_zone(spark, raw).count() == 2
     _land(spark, land, [_ride("id2", "2025-01-02 10:00:00", "f2", "2025-01-03 02:00:00")])
-    ingest.ingest_ride_files(spark, land, raw, ck)
+    ingest.ingest_landed_files(spark, land, raw, ck)
     got = ingest.read_raw_zone(spark, raw).select(*RIDE_FEED_COLUMNS)
     assert sorted(r.id for r in got.collect()) == ["id1", "id1", "id2"]
 
@@ -45,7 +45,7 @@ def test_ingest_rejects_swapped_columns(spark, tmp_path):
     swapped = df.select("vendor_id", "id", *RIDE_FEED_COLUMNS[2:])
     csv_sink_append(swapped, land)
     with pytest.raises(Exception):
-        ingest.ingest_ride_files(spark, land, raw, ck)
+        ingest.ingest_landed_files(spark, land, raw, ck)
     if (tmp_path / "raw").exists():
         assert spark.read.schema(RIDE_FEED_SCHEMA).parquet(raw).count() == 0
 
