@@ -2,11 +2,12 @@
 
 from ridelake.operators.numbering import index_in_key_order
 from ridelake.operators.rows import first_row_per_key, smallest_row_per_key
-from ridelake.operators.sizing import broadcast_if_small
+from ridelake.operators.sizing import broadcast_if_small, measured_size
 
 __all__ = [
     "broadcast_if_small",
     "first_row_per_key",
     "index_in_key_order",
+    "measured_size",
     "smallest_row_per_key",
 ]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import derive_fare, seeded_hash
-from ridelake.operators import broadcast_if_small, index_in_key_order
+from ridelake.operators import broadcast_if_small, index_in_key_order, measured_size
 from ridelake.operators.numbering import running_total_in_key_order
 from ridelake.schemas import (
     ALT_RIDE_TYPED_SCHEMA,
@@ -62,23 +62,26 @@ def unique_prefixed_ids(
     )
 
 
-def value_pool(values: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """Distinct trimmed non-empty values numbered 0..m-1 in value order, and m."""
+def value_pool(values: DataFrame, column: str) -> tuple[DataFrame, int, int]:
+    """Distinct trimmed non-empty values numbered 0..m-1 in value order, m, and its bytes."""
     pool = (
         values.select(F.trim(F.col(column)).alias("value"))
         .where(F.col("value").isNotNull() & (F.length("value") > 0))
         .distinct()
     )
     indexed = index_in_key_order(pool, "value", "pos")
-    m = indexed.count()
+    m, size = measured_size(indexed)
     if m == 0:
         raise ValueError(f"no usable {column} values to draw from")
-    return indexed, m
+    return indexed, m, size
 
 
-def _pick(rows: DataFrame, pool: DataFrame, m: int, draw: Column, name: str) -> DataFrame:
+def _pick(rows: DataFrame, pool: tuple[DataFrame, int, int], draw: Column, name: str):
+    indexed, m, size = pool
     picked = rows.withColumn("_pos", draw % F.lit(m))
-    p = broadcast_if_small(pool.select(F.col("pos").alias("_pos"), F.col("value").alias(name)), m)
+    p = broadcast_if_small(
+        indexed.select(F.col("pos").alias("_pos"), F.col("value").alias(name)), m, size
+    )
     return picked.join(p, "_pos").drop("_pos")
 
 
@@ -87,8 +90,8 @@ def generate_customers(
 ) -> DataFrame:
     """``n`` customers: unique 'cus_id' keys, a name and a city drawn from ``names_from``
     (customer_name and customer_location values), age 18..80 and gender."""
-    names, m_names = value_pool(names_from, "customer_name")
-    cities, m_cities = value_pool(names_from, "customer_location")
+    names = value_pool(names_from, "customer_name")
+    cities = value_pool(names_from, "customer_location")
     ids = unique_prefixed_ids(spark, n, "cus_id", seed)
     rows = ids.select(
         "i",
@@ -98,8 +101,8 @@ def generate_customers(
         .otherwise(F.lit("Female"))
         .alias("customer_gender"),
     )
-    rows = _pick(rows, names, m_names, seeded_hash(seed, "name", "i"), "customer_name")
-    rows = _pick(rows, cities, m_cities, seeded_hash(seed, "city", "i"), "customer_location")
+    rows = _pick(rows, names, seeded_hash(seed, "name", "i"), "customer_name")
+    rows = _pick(rows, cities, seeded_hash(seed, "city", "i"), "customer_location")
     return rows.select(*CUSTOMER_SCHEMA.fieldNames())
 
 
@@ -115,7 +118,7 @@ def generate_drivers(
     lo, hi = ages
     if hi < lo:
         raise ValueError("age range is empty")
-    names, m_names = value_pool(names_from, "driver_name")
+    names = value_pool(names_from, "driver_name")
     ids = unique_prefixed_ids(spark, n, "driver_id", seed)
     rows = ids.select(
         "i",
@@ -130,7 +133,7 @@ def generate_drivers(
             "driver_experience_years"
         ),
     )
-    rows = _pick(rows, names, m_names, seeded_hash(seed, "name", "i"), "driver_name")
+    rows = _pick(rows, names, seeded_hash(seed, "name", "i"), "driver_name")
     return rows.select(*DRIVER_SCHEMA.fieldNames())
 
 
@@ -206,10 +209,10 @@ def assign_uniform(
 ) -> DataFrame:
     """Give each row a member drawn uniformly with replacement (``out`` = member_id)."""
     indexed = index_in_key_order(members, "member_id", "_m")
-    n = indexed.count()
+    n, size = measured_size(indexed)
     if n == 0:
         raise ValueError(f"cannot draw {out}: the dimension is empty")
-    dim = broadcast_if_small(indexed.select("_m", F.col("member_id").alias(out)), n)
+    dim = broadcast_if_small(indexed.select("_m", F.col("member_id").alias(out)), n, size)
     drawn = rows.withColumn("_m", seeded_hash(seed, salt, *draw_keys) % F.lit(n))
     return drawn.join(dim, "_m").drop("_m")
 
@@ -258,8 +261,7 @@ def assign_weighted(
             F.sequence(F.floor(F.col("_lo") / width), F.floor((F.col("_hi") - 1) / width))
         ).alias("_b"),
     )
-    n_buckets = -(-total // width) + 1
-    dim = broadcast_if_small(buckets, n_buckets * 2)
+    dim = broadcast_if_small(buckets)
     drawn = rows.withColumn("_u", seeded_hash(seed, salt, *draw_keys) % F.lit(total)).withColumn(
         "_b", F.floor(F.col("_u") / width)
     )

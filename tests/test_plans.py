@@ -69,3 +69,21 @@ def test_filters_reach_the_scan(spark, sf0001):
     df = feeds.ride_feed(spark, sf0001).where(F.col("vendor_id") == 2).select("id")
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(vendor_id), EqualTo(vendor_id,2)]" in text
+
+
+def test_broadcast_only_under_measured_bounds(spark):
+    from ridelake.operators import broadcast_if_small, measured_size
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).select((F.col("id") % 10).alias("k"))
+        dim = spark.range(10).select(F.col("id").alias("k"), F.lit("x" * 50).alias("name"))
+        rows, size = measured_size(dim)
+        assert rows == 10 and size >= 10 * 50
+        small = plan_text(facts.join(broadcast_if_small(dim), "k"))
+        assert "BroadcastHashJoin" in small
+        capped = plan_text(facts.join(broadcast_if_small(dim, max_bytes=100), "k"))
+        assert "BroadcastHashJoin" not in capped
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
