@@ -223,13 +223,22 @@ def location_key(location: str) -> F.Column:
 
 
 def revenue_by_customer_location(rides: DataFrame, customers: DataFrame) -> DataFrame:
-    """Rides, customers and fares by normalized home city; unknowns form one NULL group."""
+    """Rides, customers and fares by normalized home city; unknowns form one NULL group.
+
+    Rides are first reduced to one row per customer key (the hot customer becomes one row),
+    then joined to the dimension and regrouped by city.
+    """
+    per_customer = rides.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_rides"), F.sum(cents("fare")).alias("_fare")
+    )
     c = broadcast_if_small(customers.select("customer_id", "customer_location"))
-    joined = rides.select("customer_id", "fare").join(c, "customer_id", "left")
+    joined = per_customer.join(c, "customer_id", "left")
     return joined.groupBy(location_key("customer_location").alias("location_key")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("ride_count"),
-        F.count_distinct("customer_id").cast("bigint").alias("distinct_customers"),
-        fare_total("fare").alias("total_fare"),
+        F.sum("_rides").cast("bigint").alias("ride_count"),
+        F.count("customer_id").cast("bigint").alias("distinct_customers"),
+        F.coalesce(F.sum("_fare"), F.lit(0).cast(FARE_DECIMAL)).cast("double").alias(
+            "total_fare"
+        ),
     )
 
 
@@ -240,7 +249,20 @@ def revenue_by_customer_location_job(spark: SparkSession, base_dir: str) -> Data
 
 
 def customer_age_gender_summary(rides: DataFrame, customers: DataFrame) -> DataFrame:
-    """Rides and fares by age band and normalized gender of known customers."""
+    """Rides and fares by age band and normalized gender of known customers.
+
+    Rides are reduced to one row per customer before meeting the dimension.
+    """
+    per_customer = (
+        rides.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("_rides"),
+            F.sum(cents("fare")).alias("_fare"),
+            F.sum("trip_duration").alias("_dur"),
+            F.count("trip_duration").alias("_durs"),
+        )
+    )
     c = broadcast_if_small(
         customers.select(
             "customer_id",
@@ -248,12 +270,25 @@ def customer_age_gender_summary(rides: DataFrame, customers: DataFrame) -> DataF
             normalized_gender("customer_gender").alias("gender"),
         )
     )
-    joined = rides.select("customer_id", "fare", "trip_duration").join(c, "customer_id", "inner")
-    return joined.groupBy("age_band", "gender").agg(
-        F.count(F.lit(1)).cast("bigint").alias("ride_count"),
-        F.count_distinct("customer_id").cast("bigint").alias("distinct_customers"),
-        fare_total("fare").alias("total_fare"),
-        F.avg("trip_duration").cast("double").alias("avg_duration"),
+    joined = per_customer.join(c, "customer_id", "inner")
+    agg = joined.groupBy("age_band", "gender").agg(
+        F.sum("_rides").cast("bigint").alias("ride_count"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_customers"),
+        F.coalesce(F.sum("_fare"), F.lit(0).cast(FARE_DECIMAL)).cast("double").alias(
+            "total_fare"
+        ),
+        F.sum("_dur").alias("_dur"),
+        F.sum("_durs").alias("_durs"),
+    )
+    return agg.select(
+        "age_band",
+        "gender",
+        "ride_count",
+        "distinct_customers",
+        "total_fare",
+        F.when(F.col("_durs") > 0, F.col("_dur").cast("double") / F.col("_durs")).alias(
+            "avg_duration"
+        ),
     )
 
 
