@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from ridelake.functions import derive_fare, seconds_between
+from ridelake.operators import broadcast_if_small
 from ridelake.plans.cleaning import (
     CLEAN_CUSTOMER_SQL,
     CLEAN_DRIVER_SQL,
@@ -295,25 +296,31 @@ def key_cardinality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def orphan_ride_keys(rides: DataFrame, drivers: DataFrame, customers: DataFrame) -> DataFrame:
     """Rides whose non-NULL driver or customer key is unknown to its dimension.
 
-    Known keys are reduced to distinct values and joined with left-anti style flags; rides with
-    NULL keys are never orphans.
+    Orphan keys are found on distinct key sets first (ride keys against known keys), so no hot
+    key is shuffled row by row; rides are then flagged through a size-checked broadcast of the
+    orphan keys alone. NULL keys are never orphans.
     """
-    known_d = drivers.where(F.col("driver_id").isNotNull()).select("driver_id").distinct()
-    known_c = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+
+    def orphan_keys(key: str, dim: DataFrame, flag: str) -> DataFrame:
+        ride_keys = rides.where(F.col(key).isNotNull()).select(key).distinct()
+        known = dim.where(F.col(key).isNotNull()).select(key).distinct()
+        return ride_keys.join(known, key, "left_anti").withColumn(flag, F.lit(True))
+
+    bad_d = broadcast_if_small(orphan_keys("driver_id", drivers, "_d"))
+    bad_c = broadcast_if_small(orphan_keys("customer_id", customers, "_c"))
     flagged = (
         rides.select("id", "src_file", "driver_id", "customer_id")
-        .join(known_d.withColumn("_d", F.lit(True)), "driver_id", "left")
-        .join(known_c.withColumn("_c", F.lit(True)), "customer_id", "left")
+        .join(bad_d, "driver_id", "left")
+        .join(bad_c, "customer_id", "left")
     )
-    bad_d = F.col("driver_id").isNotNull() & F.col("_d").isNull()
-    bad_c = F.col("customer_id").isNotNull() & F.col("_c").isNull()
-    return flagged.where(bad_d | bad_c).select(
+    is_d, is_c = F.col("_d").isNotNull(), F.col("_c").isNotNull()
+    return flagged.where(is_d | is_c).select(
         "id",
         "src_file",
         "driver_id",
         "customer_id",
-        F.when(bad_d & bad_c, F.lit("both"))
-        .when(bad_d, F.lit("driver"))
+        F.when(is_d & is_c, F.lit("both"))
+        .when(is_d, F.lit("driver"))
         .otherwise(F.lit("customer"))
         .alias("missing"),
     )
