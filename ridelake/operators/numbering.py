@@ -6,6 +6,8 @@ offset is the total of the ranges before it. Only the per-range totals (one row
 brought together, so the work spreads over the cluster. The results equal the global ones in key
 order whatever the partitioning, because ranges are contiguous and ordered.
 
+Sums and maxima work alike, since both combine associatively across ranges.
+
 Range boundaries come from sampling, so the range-partitioned table is checkpointed (to the
 session's shared checkpoint folder) before it is read twice: the per-range totals and the
 per-row sums then see the very same ranges, and a lost executor does not re-sample them.
@@ -25,40 +27,44 @@ def running_total_in_key_order(
     value: Column,
     out: str,
     ranges: int | None = None,
+    how: str = "sum",
 ) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over all rows with a smaller ``key`` (an exclusive total).
+    """Add ``out`` = sum (or max, with ``how='max'``) of ``value`` over all rows with a smaller
+    ``key``: an exclusive running aggregate. NULL when no smaller key exists and ``how='max'``;
+    0 for sums.
 
     Keys are expected to be distinct.
     """
     spark = df.sparkSession
     if ranges is None:
         ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    combine = {"sum": F.sum, "max": F.max}[how]
+    val = value.cast("bigint") if how == "sum" else value
     work_root(spark)
     ranged = (
-        df.withColumn("_val", value.cast("bigint"))
+        df.withColumn("_val", val)
         .repartitionByRange(ranges, F.col(key))
         .withColumn("_range", F.spark_partition_id())
         .checkpoint()
     )
     w = Window.partitionBy("_range").orderBy(F.col(key))
     local = ranged.withColumn(
-        "_local", F.coalesce(F.sum("_val").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                             F.lit(0))
+        "_local", combine("_val").over(w.rowsBetween(Window.unboundedPreceding, -1))
     )
-    totals = ranged.groupBy("_range").agg(F.sum("_val").alias("_n"))
-    # One row per range: a bounded table, so the running sum and broadcast are cheap.
+    totals = ranged.groupBy("_range").agg(combine("_val").alias("_n"))
+    # One row per range: a bounded table, so the running aggregate and broadcast are cheap.
     offsets = totals.select(
         "_range",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_range", "_local", "_offset", "_val")
+        combine("_n")
+        .over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_offset"),
     )
+    joined = local.join(F.broadcast(offsets), "_range")
+    if how == "sum":
+        result = (F.coalesce("_offset", F.lit(0)) + F.coalesce("_local", F.lit(0))).cast("bigint")
+    else:
+        result = F.greatest("_offset", "_local")
+    return joined.withColumn(out, result).drop("_range", "_local", "_offset", "_val")
 
 
 def index_in_key_order(

@@ -8,8 +8,9 @@ Spark's built-in watermark drops late rows silently and judges them by window en
 watermark is kept here explicitly: the latest pickup seen so far is saved per micro-batch, and
 within a batch each file's watermark comes from the files before it in landing order
 (landed_at, then src_file). A batch may therefore hold any number of files, as long as files
-arrive in landing order. The per-file table has one row per file, bounded by the files in one
-batch.
+arrive in landing order. The per-file table has one row per file of the batch, and its running
+maximum in landing order is computed range by range, so even a backfill of every file ever landed
+is spread over the cluster.
 
 Counts are kept as per-batch partial sums per hour; the hourly table is their sum, which makes a
 replayed batch harmless (its folder is rewritten) and the result independent of batch sizes.
@@ -17,11 +18,12 @@ replayed batch harmless (its folder is rewritten) and the result independent of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import cents
 from ridelake.functions.expressions import FARE_DECIMAL
+from ridelake.operators.numbering import running_total_in_key_order
 from ridelake.streaming.source import (
     read_batches,
     ride_file_stream,
@@ -40,10 +42,16 @@ def file_watermarks(batch: DataFrame, seen: DataFrame, delay_hours: int) -> Data
     files = batch.groupBy("src_file", "landed_at").agg(
         F.max("pickup_datetime").alias("_file_max")
     )
-    # One row per file in this batch: a bounded table, ordered in one small task.
-    earlier = Window.orderBy("landed_at", "src_file").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.greatest(F.max("_file_max").over(earlier), F.col("_seen_max"))
-    return files.crossJoin(F.broadcast(seen)).select(
+    # Landing order as one sortable key: zero-padded landing time, then the file name.
+    order = F.concat(F.date_format("landed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("|"),
+                     F.col("src_file"))
+    # A backfill batch may hold every file ever landed: the running maximum over earlier files
+    # is computed range by range rather than in one task.
+    with_prior = running_total_in_key_order(
+        files.withColumn("_order", order), "_order", F.col("_file_max"), "_prior", how="max"
+    )
+    prior = F.greatest(F.col("_prior"), F.col("_seen_max"))
+    return with_prior.crossJoin(F.broadcast(seen)).select(
         "src_file",
         "landed_at",
         "_file_max",
