@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import cents
 from ridelake.functions.expressions import FARE_DECIMAL
+from ridelake.operators import broadcast_if_small
 from ridelake.operators.numbering import running_total_in_key_order
 from ridelake.streaming.source import (
     read_batches,
@@ -62,7 +63,7 @@ def file_watermarks(batch: DataFrame, seen: DataFrame, delay_hours: int) -> Data
 def split_late_rows(batch: DataFrame, watermarks: DataFrame) -> DataFrame:
     """The batch's rows with their file's watermark and a late flag."""
     flagged = batch.join(
-        F.broadcast(watermarks.select("src_file", "landed_at", "watermark")),
+        broadcast_if_small(watermarks.select("src_file", "landed_at", "watermark")),
         ["src_file", "landed_at"],
     )
     late = F.coalesce(F.col("pickup_datetime") < F.col("watermark"), F.lit(False))
