@@ -2,13 +2,14 @@
 
 Both use Spark ML, so training and scoring run as distributed jobs over DataFrames.
 
-Duration model: a random forest regressor on ``ln(1 + duration)``, which makes squared error the
-RMSLE the model is measured by. A forest grows all its trees level by level in the same passes over the data,
-so it needs far fewer Spark jobs than boosting, whose trees are built one after another. Features are what is known at pickup: vendor, hour, weekday, month,
-passengers, the four coordinates, the stored flag, and the great-circle and per-axis distances
-they imply. NULL or odd values are filled and flagged, so every trip gets a prediction. Held-out
-trips are chosen by a hash of their ID (about 20%), repeatably. The baseline predicts the
-training median duration of the pickup hour.
+Duration model: a random forest regressor on ``ln(1 + duration)``, which makes squared error
+the RMSLE the model is measured by. A forest grows all its trees level by level in the same
+passes over the data, so it needs far fewer Spark jobs than boosting, whose trees are built one
+after another. Features are what is known at pickup: vendor, hour, weekday, month, passengers,
+the four coordinates, the stored flag, and the great-circle and per-axis distances they imply.
+NULL or odd values are filled and flagged, so every trip gets a prediction. Held-out trips are
+chosen by a hash of their ID (about 20%), repeatably. The baseline predicts the training median
+duration of the pickup hour.
 """
 
 from __future__ import annotations
