@@ -119,3 +119,24 @@ def test_partitioned_publish_replaces_only_present_dates(spark, sf0001, tmp_path
     second = {r.pickup_date: r.rows for r in warehouse.partition_counts(spark, path).collect()}
     changed = {d for d in first if first[d] != second.get(d)}
     assert {str(d) for d in changed} <= {"2025-03-01"}
+
+
+def test_second_load_replaces_the_first_and_sources_survive(spark, tmp_path):
+    db = "ridelake_test_loads"
+    schema = "driver_id int, driver_name string, driver_age int, driver_gender string, " \
+             "driver_experience_years int"
+    warehouse.create_warehouse_tables(
+        spark, db, str(tmp_path / "wh"), {"driver": spark.createDataFrame([], schema).schema}
+    )
+    first = spark.createDataFrame([(1, "A", 30, "Male", 2), (2, "B", 40, "Female", 3)], schema)
+    second = spark.createDataFrame([(3, "C", 50, "Male", 4)], schema)
+    first.write.parquet(str(tmp_path / "src1"))
+    second.write.parquet(str(tmp_path / "src2"))
+    warehouse.overwrite_load(spark.read.parquet(str(tmp_path / "src1")), f"{db}.driver")
+    warehouse.overwrite_load(spark.read.parquet(str(tmp_path / "src2")), f"{db}.driver")
+    assert [r.driver_id for r in spark.table(f"{db}.driver").collect()] == [3]
+    assert spark.read.parquet(str(tmp_path / "src1")).count() == 2
+    # Columns are matched by name, whatever their order in the source.
+    reordered = second.select(*reversed(second.columns))
+    warehouse.overwrite_load(reordered, f"{db}.driver")
+    assert tuple(spark.table(f"{db}.driver").first()) == (3, "C", 50, "Male", 4)

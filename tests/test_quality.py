@@ -110,3 +110,23 @@ def test_harmonize_parses_only_the_exact_time_layout(spark):
     assert str(got[0].pickup_datetime) == "2025-01-02 03:04:05"
     assert got[0].dropoff_datetime is None
     assert got[1].pickup_datetime is None and got[1].dropoff_datetime is None
+
+
+@pytest.mark.parametrize(
+    "ddl,bad_position",
+    [
+        ("customer_id int, customer_name string, customer_age int, customer_gender string, "
+         "Customer_location string", 5),
+        ("customer_id bigint, customer_name string, customer_age int, customer_gender string, "
+         "customer_location string", 1),
+        ("customer_id int, customer_name string, customer_age int, customer_gender string, "
+         "customer_location string, extra string", 6),
+        ("customer_id int, customer_name string, customer_age int, customer_gender string", 5),
+    ],
+    ids=["case", "type", "extra", "missing"],
+)
+def test_schema_drift_fails_at_its_position(spark, ddl, bad_position):
+    df = spark.createDataFrame([], ddl)
+    rows = {r.position: r.passed for r in quality.schema_match(spark, df, "customer").collect()}
+    assert rows[bad_position] is False
+    assert all(ok for pos, ok in rows.items() if pos != bad_position)

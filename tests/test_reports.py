@@ -44,3 +44,38 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_preference_ties_go_to_the_lowest_and_idle_drivers_get_zeros(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    t = dt.datetime(2025, 1, 6, 9, 0, 0)
+    rides = spark.createDataFrame(
+        [(1, 1, t, t, 1, 0.0, 0.0, 0.0, 0.0, "N", 60, 10, 5, 6.0),
+         (2, 2, t.replace(hour=10), t, None, 0.0, 0.0, 0.0, 0.0, "N", 60, 10, 5, None)],
+        "id int, vendor_id int, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
+        "passenger_count int, pickup_longitude double, pickup_latitude double, "
+        "dropoff_longitude double, dropoff_latitude double, store_and_fwd_flag string, "
+        "trip_duration int, driver_id int, customer_id int, fare double",
+    )
+    customers = spark.createDataFrame(
+        [(5, "Ann", 30, "Female", "Lyon")],
+        "customer_id int, customer_name string, customer_age int, customer_gender string, "
+        "customer_location string",
+    )
+    pref = reports.customer_preference(rides, customers).first()
+    assert (pref.preferred_vendor_id, pref.preferred_hour, pref.avg_passengers) == (1, 9, 1.0)
+    assert pref.total_fare == 6.0 and pref.ride_count == 2
+    drivers = spark.createDataFrame(
+        [(10, "Bo", 40, "Male", 3), (11, "Cy", 50, "Male", 9)],
+        "driver_id int, driver_name string, driver_age int, driver_gender string, "
+        "driver_experience_years int",
+    )
+    perf = {r.driver_id: r for r in reports.driver_performance(rides, drivers).collect()}
+    assert (perf[10].ride_count, perf[10].total_fare, perf[10].avg_fare) == (2, 6.0, 6.0)
+    idle = perf[11]
+    assert (idle.ride_count, idle.distinct_customers, idle.total_duration, idle.total_fare,
+            idle.avg_fare) == (0, 0, 0, 0.0, None)
+    assert rides.where(F.col("fare").isNull()).count() == 1
