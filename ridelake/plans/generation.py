@@ -196,11 +196,25 @@ def with_occurrence(trips: DataFrame, columns: list[str]) -> DataFrame:
     """Number identical rows 1..k so that each repeat draws on its own, deterministically.
 
     Identical rows are counted with a hash aggregate and expanded again, which numbers the
-    copies without sorting; the output is the same multiset of rows.
+    copies without sorting; the output is the same multiset of rows. Grouping compares doubles
+    by value, which would fold -0.0 into 0.0, so a negative-zero flag joins the key and the
+    sign is put back.
     """
-    counted = trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    doubles = [
+        f.name for f in trips.schema.fields
+        if f.name in columns and f.dataType.typeName() in ("double", "float")
+    ]
+    flags = {c: f"_negzero_{i}" for i, c in enumerate(doubles)}
+    keyed = trips.select(
+        *columns, *[(F.col(c).cast("string") == F.lit("-0.0")).alias(f) for c, f in flags.items()]
+    )
+    counted = keyed.groupBy(*columns, *flags.values()).agg(F.count(F.lit(1)).alias("_copies"))
+    restored = [
+        F.when(F.col(flags[c]), F.lit(-0.0)).otherwise(F.col(c)).alias(c) if c in flags else c
+        for c in columns
+    ]
     return counted.select(
-        *columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_occ")
+        *restored, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_occ")
     )
 
 

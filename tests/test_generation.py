@@ -119,3 +119,16 @@ def test_weighted_enrichment_layout(spark, sf0001):
     assert df.columns[:3] == ["ride_id", "cus_id", "driver_id"]
     assert df.count() == feeds.trip_train(spark, sf0001).count()
     assert df.where(F.col("cus_id").isNull() | F.col("driver_id").isNull()).count() == 0
+
+
+def test_occurrence_numbering_keeps_rows_exactly(spark):
+    import math
+
+    # Made-up trips: exact copies, a negative zero and a NaN must all come back unchanged.
+    rows = [("a", -0.0, 1.0), ("a", -0.0, 1.0), ("a", 0.0, 1.0), ("b", math.nan, 2.0)]
+    df = spark.createDataFrame(rows, "id string, x double, y double")
+    got = generation.with_occurrence(df, ["id", "x", "y"]).collect()
+    back = sorted((r.id, math.copysign(1, r.x) if r.x == 0 else r.x, r._occ) for r in got
+                  if not (r.x != r.x))
+    assert back == [("a", -1.0, 1), ("a", -1.0, 2), ("a", 1.0, 1)]
+    assert sum(1 for r in got if r.x != r.x) == 1
