@@ -1,12 +1,16 @@
 """Choosing one row per key.
 
-Two flavours:
+Three flavours:
 
-- ``smallest_row_per_key``: the smallest row in ascending column order, NULLs last. It is a
-  ``min`` over a struct, so Spark aggregates partially before the shuffle: a key repeated on many
-  rows (even a third of the table) is collapsed on the map side instead of landing in one task.
+- ``smallest_row_per_key``: the smallest row in ascending column order, NULLs last, optionally
+  after leading preference values. It is a ``min`` over a struct, so Spark aggregates partially
+  before the shuffle: a key repeated on many rows (even a third of the table) is collapsed on the
+  map side instead of landing in one task.
+- ``row_per_key_by_file``: per key, the rows of the latest (or earliest) landed file, and among
+  them the smallest. Files are numbered in landing order once (a small table), so the choice is a
+  single ``min`` with partial aggregation instead of a window sorting every copy of a key.
 - ``first_row_per_key``: the first row under any mixed ascending/descending order, via
-  ``row_number`` over a window partitioned by the key.
+  ``row_number`` over a window partitioned by the key (for groups known to be bounded).
 """
 
 from __future__ import annotations
@@ -14,13 +18,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.numbering import index_in_key_order
+from ridelake.operators.sizing import broadcast_if_small
 
-def _ordered_struct(columns: list[str]) -> Column:
-    """A struct whose natural ordering is 'columns left to right, NULLs last'.
+
+def _ordered_struct(columns: list[str], lead: list[Column] | None = None) -> Column:
+    """A struct whose natural ordering is 'lead values, then columns left to right, NULLs last'.
 
     Each value is preceded by its NULL flag (false sorts first), so a NULL never beats a value.
     """
     fields: list[Column] = []
+    for i, c in enumerate(lead or []):
+        fields.append(c.isNull().alias(f"_ln{i}"))
+        fields.append(c.alias(f"_lv{i}"))
     for i, c in enumerate(columns):
         fields.append(F.col(c).isNull().alias(f"_n{i}"))
         fields.append(F.col(c).alias(f"_v{i}"))
@@ -31,15 +41,17 @@ def smallest_row_per_key(
     df: DataFrame,
     keys: list[str],
     count_as: str | None = None,
+    lead: list[Column] | None = None,
 ) -> DataFrame:
     """One row per key: the smallest of its rows (all columns left to right, NULLs last).
 
-    Columns keep their order and types. With ``count_as``, a column of that name counts the rows
-    that shared the key.
+    ``lead`` expressions are compared before the columns (ascending, NULLs last), which lets a
+    caller prefer, say, the latest file and only then the smallest row. Columns keep their order
+    and types. With ``count_as``, a column of that name counts the rows that shared the key.
     """
     columns = df.columns
     others = [c for c in columns if c not in keys]
-    aggs = [F.min(_ordered_struct(columns)).alias("_best")]
+    aggs = [F.min(_ordered_struct(columns, lead)).alias("_best")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     grouped = df.groupBy(*keys).agg(*aggs)
@@ -58,3 +70,40 @@ def first_row_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> Da
         .where(F.col("_rank") == 1)
         .drop("_rank")
     )
+
+
+def file_numbers(df: DataFrame) -> DataFrame:
+    """Each distinct landed file ``(landed_at, src_file)`` numbered 0.. in landing order.
+
+    The landing time is written at fixed width in front of the file name, so text order is
+    landing order, then name order. Files with a NULL landing time or name get no number.
+    """
+    files = (
+        df.select("landed_at", "src_file")
+        .where(F.col("landed_at").isNotNull() & F.col("src_file").isNotNull())
+        .distinct()
+    )
+    order = F.concat(
+        F.date_format("landed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("|"), F.col("src_file")
+    )
+    return index_in_key_order(files.withColumn("_file_order", order), "_file_order", "file_no")
+
+
+def row_per_key_by_file(
+    df: DataFrame,
+    keys: list[str],
+    latest: bool = True,
+    lead: list[Column] | None = None,
+) -> DataFrame:
+    """Per key, the smallest row among those of its latest (``latest``) or earliest landed file.
+
+    ``lead`` expressions (ascending, NULLs last) are preferred even before the file; rows of no
+    file (NULL landing time or name) come after every filed row.
+    """
+    files = file_numbers(df).select("landed_at", "src_file", "file_no")
+    numbered = df.join(broadcast_if_small(files), ["landed_at", "src_file"], "left").select(
+        *df.columns, "file_no"
+    )
+    rank = -F.col("file_no") if latest else F.col("file_no")
+    best = smallest_row_per_key(numbered, keys, lead=[*(lead or []), rank])
+    return best.select(*df.columns)

@@ -10,11 +10,9 @@ replayed batch never re-emits and never loses an ID.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ridelake.functions import nulls_last_order
-from ridelake.operators import first_row_per_key
-from ridelake.schemas import RIDE_COLUMNS, RIDE_FEED_COLUMNS, RIDE_FEED_SCHEMA
+from ridelake.operators import row_per_key_by_file
+from ridelake.schemas import RIDE_FEED_COLUMNS, RIDE_FEED_SCHEMA
 from ridelake.streaming.source import (
     read_batches,
     ride_file_stream,
@@ -27,8 +25,7 @@ _ROW_SCHEMA = RIDE_FEED_SCHEMA.simpleString()[len("struct<"):-1].replace(":", "
 
 def first_arrivals(batch: DataFrame) -> DataFrame:
     """One row per ID of the batch: the smallest row of the earliest file carrying it."""
-    order = [F.col("landed_at").asc_nulls_last(), F.col("src_file").asc_nulls_last()]
-    return first_row_per_key(batch, ["id"], order + nulls_last_order(RIDE_COLUMNS))
+    return row_per_key_by_file(batch.select(*RIDE_FEED_COLUMNS), ["id"], latest=False)
 
 
 class FirstArrivalSink:
