@@ -36,17 +36,17 @@ def running_total_in_key_order(
     Keys are expected to be distinct.
     """
     spark = df.sparkSession
-    if ranges is None:
-        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     combine = {"sum": F.sum, "max": F.max}[how]
     val = value.cast("bigint") if how == "sum" else value
     work_root(spark)
-    ranged = (
-        df.withColumn("_val", val)
-        .repartitionByRange(ranges, F.col(key))
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint()
+    # Without an explicit count, adaptive execution merges adjacent small ranges (order is kept),
+    # so a small table is not cut into hundreds of pieces.
+    by_range = (
+        df.withColumn("_val", val).repartitionByRange(ranges, F.col(key))
+        if ranges
+        else df.withColumn("_val", val).repartitionByRange(F.col(key))
     )
+    ranged = by_range.withColumn("_range", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_range").orderBy(F.col(key))
     local = ranged.withColumn(
         "_local", combine("_val").over(w.rowsBetween(Window.unboundedPreceding, -1))

@@ -132,3 +132,18 @@ def test_occurrence_numbering_keeps_rows_exactly(spark):
                   if not (r.x != r.x))
     assert back == [("a", -1.0, 1), ("a", -1.0, 2), ("a", 1.0, 1)]
     assert sum(1 for r in got if r.x != r.x) == 1
+
+
+def test_index_with_adaptive_ranges_matches_global_row_number(spark):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        df = spark.range(20000).select(
+            F.format_string("k%06d", (F.col("id") * 7919) % 20000).alias("k")
+        )
+        got = index_in_key_order(df.repartition(9), "k", "idx")
+        want = df.withColumn("want", F.row_number().over(Window.orderBy("k")) - 1)
+        assert got.join(want, "k").where(F.col("idx") != F.col("want")).count() == 0
+        assert got.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
