@@ -100,14 +100,23 @@ def is_holdout(id_col: str = "id") -> Column:
     return seeded_hash(0, "holdout", id_col) % 100 < HOLDOUT_PERCENT
 
 
+def spread_for_iterations(df: DataFrame) -> DataFrame:
+    """At least one partition per core for data that iterative training scans many times.
+
+    Adaptive execution may coalesce a small input into a single partition, which would leave
+    every training pass to one task; larger inputs keep their own partitioning.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fit_duration_model(train: DataFrame, seed: int = 42) -> PipelineModel:
     """Fit the feature pipeline and a random forest on ln(1 + duration)."""
-    data = (
+    data = spread_for_iterations(
         duration_features(train)
         .withColumn("label", F.log1p(F.col("trip_duration").cast("double")))
         .select(*FEATURES, "label")
-        .cache()
-    )
+    ).cache()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
@@ -227,12 +236,11 @@ def pickup_points(rides: DataFrame, tail: float = 0.001) -> DataFrame:
 
 def pickup_hotspots(rides: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
     """k-means over pickup points: each cluster's centre and number of rides."""
-    points = (
+    points = spread_for_iterations(
         VectorAssembler(inputCols=["pickup_latitude", "pickup_longitude"], outputCol="features")
         .transform(pickup_points(rides))
         .select("features")
-        .cache()
-    )
+    ).cache()
     try:
         model = KMeans(k=k, seed=seed, maxIter=40).fit(points)
         counts = model.transform(points).groupBy(F.col("prediction").alias("cluster_id")).agg(
