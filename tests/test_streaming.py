@@ -162,3 +162,22 @@ def test_daily_refresh_is_rerun_safe_and_rejection_keeps_tables(spark, tmp_path)
     assert {r.status for r in out.collect()} == {"rejected"}
     assert sorted(spark.table(f"{db}.ride").collect()) == before
     assert spark.table(f"{db}.customer").count() == 1
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_merge_gives_the_same_table_whenever_it_compacts(spark, tmp_path, compact_every):
+    land, out, ck = (str(tmp_path / x) for x in ("land", "out", "ck"))
+    waves = [
+        [_ride("id1", "2025-01-01 10:00:00", "f1", "2025-01-02 02:00:00", fare=1.0),
+         _ride("id2", "2025-01-01 10:00:00", "f1", "2025-01-02 02:00:00", fare=2.0)],
+        [_ride("id1", "2025-01-01 10:00:00", "f2", "2025-01-03 02:00:00", fare=3.0)],
+        [_ride("id2", "2025-01-01 10:00:00", "f3", "2025-01-04 02:00:00", fare=5.0),
+         _ride("id2", "2025-01-01 10:00:00", "f3", "2025-01-04 02:00:00", fare=4.0),
+         _ride("id3", "2025-01-01 10:00:00", "f3", "2025-01-04 02:00:00", fare=6.0)],
+    ]
+    for rows in waves:
+        _land(spark, land, rows)
+        merge.run_incremental_merge(spark, land, out, ck, compact_every=compact_every)
+    merge.run_incremental_merge(spark, land, out, ck, compact_every=compact_every)
+    got = {r.id: (r.src_file, r.fare) for r in merge.merged_table(spark, out).collect()}
+    assert got == {1: ("f2", 3.0), 2: ("f3", 4.0), 3: ("f3", 6.0)}
