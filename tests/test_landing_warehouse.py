@@ -140,3 +140,17 @@ def test_second_load_replaces_the_first_and_sources_survive(spark, tmp_path):
     reordered = second.select(*reversed(second.columns))
     warehouse.overwrite_load(reordered, f"{db}.driver")
     assert tuple(spark.table(f"{db}.driver").first()) == (3, "C", 50, "Male", 4)
+
+
+def test_null_pickups_go_to_their_own_partition(spark, tmp_path):
+    import datetime as dt
+
+    rides = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 1, 10, 0, 0)), (2, None), (3, None)],
+        "id int, pickup_datetime timestamp_ntz",
+    )
+    path = str(tmp_path / "by_date")
+    warehouse.publish_by_pickup_date(rides, path)
+    got = {(str(r.pickup_date) if r.pickup_date else None): r.rows
+           for r in warehouse.partition_counts(spark, path).collect()}
+    assert got == {"2025-01-01": 1, None: 2}

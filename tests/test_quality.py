@@ -130,3 +130,50 @@ def test_schema_drift_fails_at_its_position(spark, ddl, bad_position):
     rows = {r.position: r.passed for r in quality.schema_match(spark, df, "customer").collect()}
     assert rows[bad_position] is False
     assert all(ok for pos, ok in rows.items() if pos != bad_position)
+
+
+def _trip_rows(spark, rows):
+    from ridelake.schemas import TRIP_SCHEMA
+
+    return spark.createDataFrame(rows, TRIP_SCHEMA)
+
+
+def test_validation_names_every_broken_rule_and_nulls_only_break_missing(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 1, 1, 10, 0, 0)
+    t1 = dt.datetime(2025, 1, 1, 10, 10, 0)
+    # Made-up trips with deliberately bad values for the test.
+    rows = [
+        ("id1", 1, t0, t1, 1, 9.1, 45.4, 9.2, 45.5, "N", 600),
+        ("id2", 1, t1, t0, 0, 0.0, 0.0, 200.0, 45.5, "n", 0),
+        ("id3", None, t0, None, None, 9.1, 45.4, 9.2, 45.5, None, None),
+    ]
+    got = {r.id: (r.reasons, r.valid)
+           for r in quality.validate_trips(_trip_rows(spark, rows)).collect()}
+    assert got["id1"] == ([], True)
+    assert got["id2"] == (["coordinates", "duration", "flag", "passengers", "time_order"], False)
+    assert got["id3"] == (["missing"], False)
+
+
+def test_fare_issues_are_checked_in_order(spark):
+    df = spark.createDataFrame(
+        [("a", 600, None), ("b", None, -1.0), ("c", None, 5.0), ("d", 600, 60.004),
+         ("e", 600, 60.006), ("f", 600, 60.0)],
+        "id string, trip_duration int, fare double",
+    )
+    got = {r.id: r.issue for r in quality.fare_recompute_check(df).collect()}
+    assert got == {"a": "null", "b": "negative", "c": "mismatch", "e": "mismatch"}
+
+
+def test_late_arrival_needs_more_than_one_day(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame(
+        [("a", "f", dt.datetime(2025, 1, 1, 23, 59, 59), dt.datetime(2025, 1, 2, 0, 0, 1)),
+         ("b", "f", dt.datetime(2025, 1, 1, 0, 0, 0), dt.datetime(2025, 1, 3, 0, 0, 0)),
+         ("c", "f", dt.datetime(2025, 1, 1, 12, 0, 0), dt.datetime(2025, 1, 2, 23, 0, 0))],
+        "id string, src_file string, pickup_datetime timestamp_ntz, landed_at timestamp_ntz",
+    )
+    got = {r.id: r.days_late for r in quality.late_arrivals(df).collect()}
+    assert got == {"b": 2}
