@@ -32,6 +32,19 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(jobs.items()))
 
 
+def describe(job_fn: Callable) -> str:
+    """First docstring line of a job, or of the DataFrame function it wraps."""
+    module = importlib.import_module(job_fn.__module__)
+    base = getattr(module, job_fn.__name__.removesuffix("_job"), None)
+    for fn in (job_fn, base):
+        if fn is None:
+            continue
+        doc = (fn.__doc__ or "").strip()
+        if doc:
+            return doc.splitlines()[0]
+    return ""
+
+
 def run(job: str, base_dir: str, out_dir: str, spark: SparkSession | None = None) -> None:
     """Run ``job`` over the tables in ``base_dir`` and replace ``out_dir`` with its result."""
     jobs = available_jobs()
@@ -49,7 +62,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out_dir", nargs="?", help="folder to replace with the result")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(available_jobs()))
+        jobs = available_jobs()
+        width = max(len(name) for name in jobs)
+        print("\n".join(f"{name:<{width}}  {describe(fn)}" for name, fn in jobs.items()))
         return
     if not (args.job and args.base_dir and args.out_dir):
         parser.error("job, base_dir and out_dir are required")

@@ -40,6 +40,7 @@ def approx_distinct_customers_per_driver(rides: DataFrame) -> DataFrame:
 
 
 def approx_distinct_customers_per_driver_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides and approximate distinct customers per driver (HyperLogLog, 1% deviation)."""
     return approx_distinct_customers_per_driver(rides_with_clean_keys(spark, base_dir))
 
 
@@ -62,6 +63,7 @@ def approx_duration_percentiles_by_hour(rides: DataFrame) -> DataFrame:
 
 
 def approx_duration_percentiles_by_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile duration per pickup hour."""
     return approx_duration_percentiles_by_hour(rides_with_clean_keys(spark, base_dir))
 
 
@@ -80,6 +82,7 @@ def top_pickup_cells(rides: DataFrame, top: int = 20) -> DataFrame:
 
 
 def approx_top_pickup_cells_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 busiest 0.01-degree pickup cells with their ride counts."""
     return top_pickup_cells(rides_with_clean_keys(spark, base_dir))
 
 
@@ -95,4 +98,5 @@ def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFr
 
 
 def ride_sample_by_day_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A repeatable 1% sample of landed ride rows."""
     return sample_rows(feeds.ride_feed(spark, base_dir).select(*RIDE_FEED_COLUMNS))

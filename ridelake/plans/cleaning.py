@@ -65,11 +65,13 @@ def clean_ride_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_customer_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean customer zone: 'cus_id' prefixes stripped and keys typed as int."""
     zone = new_run_dir(spark, "clean-customer")
     return write_zone(clean_customers(feeds.customer_feed(spark, base_dir)), zone)
 
 
 def clean_driver_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean driver zone: 'driver_id' prefixes stripped and keys typed as int."""
     zone = new_run_dir(spark, "clean-driver")
     return write_zone(clean_drivers(feeds.driver_feed(spark, base_dir)), zone)
 

@@ -38,10 +38,12 @@ def driver_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_dimension_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One customer row per clean key (the smallest row) with its source row count."""
     return dedup_dimension(clean_customers(feeds.customer_feed(spark, base_dir)), "source_rows")
 
 
 def driver_dimension_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One driver row per clean key (the smallest row) with its source row count."""
     return dedup_dimension(clean_drivers(feeds.driver_feed(spark, base_dir)), "source_rows")
 
 
@@ -72,6 +74,7 @@ def duplicate_keys(clean_dim: DataFrame, table_name: str) -> DataFrame:
 
 
 def dimension_duplicate_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer and driver keys on more than one row, and whether those rows conflict."""
     return duplicate_keys(
         clean_customers(feeds.customer_feed(spark, base_dir)), "customer"
     ).unionByName(duplicate_keys(clean_drivers(feeds.driver_feed(spark, base_dir)), "driver"))
@@ -137,6 +140,7 @@ def domain_checks(customers: DataFrame, drivers: DataFrame) -> DataFrame:
 
 
 def dimension_domain_checks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Out-of-domain ages, experience and gender spellings in the dimension files."""
     return domain_checks(feeds.customer_feed(spark, base_dir), feeds.driver_feed(spark, base_dir))
 
 

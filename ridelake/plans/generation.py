@@ -182,6 +182,7 @@ def normalize_weights(members: DataFrame, dimension: str, seed: int) -> DataFram
 
 
 def normalize_key_weights_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A seeded random weight per driver and customer, summing to one per dimension."""
     drivers = member_keys(feeds.driver_feed(spark, base_dir), "driver_id")
     customers = member_keys(feeds.customer_feed(spark, base_dir), "customer_id")
     return normalize_weights(drivers, "driver", DEFAULT_SEED).unionByName(

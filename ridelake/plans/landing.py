@@ -68,6 +68,7 @@ def landing_csv_write_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landing_csv_infer_read_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The column types a reader infers from landed ride CSV."""
     path = f"{new_run_dir(spark, 'landing')}/ride_data"
     land_rides(feeds.ride_feed(spark, base_dir), path)
     return inferred_schema_report(csv_scan_infer(spark, path))

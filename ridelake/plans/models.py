@@ -188,6 +188,7 @@ def evaluate_duration_model(trips: DataFrame, model_path: str, seed: int = 42) -
 
 
 def trip_duration_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train the duration model and report held-out RMSLE against the hourly baseline."""
     model_path = f"{new_run_dir(spark, 'duration-model')}/model"
     report = evaluate_duration_model(feeds.trip_train(spark, base_dir), model_path)
     return spark.createDataFrame([report.first()], report.schema)
@@ -264,4 +265,5 @@ def pickup_hotspots(rides: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
 
 
 def pickup_hotspot_kmeans_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """k-means pickup hotspots: centre and ride count per cluster."""
     return pickup_hotspots(rides_with_clean_keys(spark, base_dir))

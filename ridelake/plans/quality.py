@@ -151,10 +151,12 @@ def null_count_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def negative_fare_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides with a fare below zero, as a gate check."""
     return min_value_report(clean_rides(feeds.ride_feed(spark, base_dir)))
 
 
 def schema_match_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean tables' inferred CSV schemas against the expected ones, by position."""
     run = new_run_dir(spark, "schema-check")
     inferred = {
         t: write_and_infer(df, f"{run}/{t}") for t, df in clean_tables(spark, base_dir).items()
@@ -280,6 +282,7 @@ def key_cardinality(rides: DataFrame, dim: DataFrame, key: str, name: str) -> Da
 
 
 def key_cardinality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether rides relate many-to-one to drivers and customers."""
     rides = clean_rides(feeds.ride_feed(spark, base_dir))
     return key_cardinality(
         rides, clean_drivers(feeds.driver_feed(spark, base_dir)), "driver_id", "ride_driver"
@@ -397,6 +400,7 @@ def late_arrivals(rides: DataFrame, days: int = 1) -> DataFrame:
 
 
 def late_arrival_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides whose file landed more than a day after the pickup date."""
     return late_arrivals(feeds.ride_feed(spark, base_dir))
 
 
@@ -423,6 +427,7 @@ def trip_time_consistency(trips: DataFrame) -> DataFrame:
 
 
 def trip_time_consistency_check_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw trips whose duration disagrees with their pickup and dropoff times."""
     return trip_time_consistency(feeds.trip_train(spark, base_dir))
 
 
@@ -471,6 +476,7 @@ def split_valid_trips(checked: DataFrame, clean_path: str, quarantine_path: str)
 
 
 def trip_validation_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw trips with the rules they break; valid and quarantined rows written apart."""
     run = new_run_dir(spark, "trip-validation")
     checked = validate_trips(feeds.trip_train(spark, base_dir))
     checked.write.mode("overwrite").parquet(f"{run}/checked")

@@ -60,6 +60,7 @@ def describe_tables(spark: SparkSession, db: str, tables=WAREHOUSE_TABLES) -> Da
 
 
 def warehouse_create_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create the warehouse tables if missing and describe their columns."""
     db = new_database_name()
     location = new_run_dir(spark, "warehouse")
     schemas = clean_schemas(spark, base_dir)
@@ -125,6 +126,7 @@ def gated_publish(
 
 
 def gated_warehouse_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the clean tables to a new warehouse database only if the gate passes."""
     run = new_run_dir(spark, "publish")
     tables = {
         "customer": clean_customers(feeds.customer_feed(spark, base_dir)),
@@ -162,6 +164,7 @@ def partition_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ride_partitioned_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rides published partitioned by pickup date; rows per partition."""
     path = f"{new_run_dir(spark, 'ride-by-date')}/ride"
     publish_by_pickup_date(clean_rides(feeds.ride_feed(spark, base_dir)), path)
     return partition_counts(spark, path)

@@ -16,3 +16,10 @@ def test_run_writes_the_result(spark, sf0001, tmp_path):
     out = str(tmp_path / "dp")
     cli.run("driver_performance", sf0001, out, spark)
     assert spark.read.parquet(out).count() == driver_dimension(spark, sf0001).count()
+
+
+def test_list_describes_jobs(capsys):
+    cli.main(["--list"])
+    out = capsys.readouterr().out
+    line = next(x for x in out.splitlines() if x.startswith("driver_performance "))
+    assert "driver" in line.lower() and len(line.split()) > 2
