@@ -24,9 +24,8 @@ def split_at_midnight(
     """
     keep = list(keep or [])
     s, e = F.col(start), F.col(end)
-    end_date = F.when(e == F.to_date(e).cast("timestamp_ntz"), F.date_sub(F.to_date(e), 1)).otherwise(
-        F.to_date(e)
-    )
+    at_midnight = e == F.to_date(e).cast("timestamp_ntz")
+    end_date = F.when(at_midnight, F.date_sub(F.to_date(e), 1)).otherwise(F.to_date(e))
     valid = df.where(e.isNotNull() & s.isNotNull() & (e > s))
     days = valid.select(
         *keep,

@@ -280,7 +280,8 @@ def assign_weighted(
     drawn = rows.withColumn("_u", seeded_hash(seed, salt, *draw_keys) % F.lit(total)).withColumn(
         "_b", F.floor(F.col("_u") / width)
     )
-    joined = drawn.join(dim, "_b").where((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
+    inside = (F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi"))
+    joined = drawn.join(dim, "_b").where(inside)
     return joined.drop("_b", "_u", "_lo", "_hi")
 
 

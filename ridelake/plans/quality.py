@@ -104,7 +104,9 @@ def type_name(dtype: DataType) -> str:
 
 
 def schema_match(spark: SparkSession, actual: DataFrame, table: str) -> DataFrame:
-    """Compare a table's schema with its expected schema position by position (case-sensitive names).
+    """Compare a table's schema with its expected schema position by position.
+
+    Names are case-sensitive.
 
     Only the schema is compared, so nothing is scanned here; the types being judged are the ones
     inferred when the table was read.
@@ -589,7 +591,8 @@ _MISSING = " OR ".join(f"{c} IS NULL" for c in TRIP_COLUMNS)
 TRIP_VALIDATION_QUARANTINE_SQL = f"""
 WITH r AS (
   SELECT *, list_filter([
-      CASE WHEN NOT (pickup_latitude BETWEEN -90 AND 90) OR NOT (dropoff_latitude BETWEEN -90 AND 90)
+      CASE WHEN NOT (pickup_latitude BETWEEN -90 AND 90)
+             OR NOT (dropoff_latitude BETWEEN -90 AND 90)
              OR NOT (pickup_longitude BETWEEN -180 AND 180)
              OR NOT (dropoff_longitude BETWEEN -180 AND 180)
              OR (pickup_latitude = 0 AND pickup_longitude = 0)

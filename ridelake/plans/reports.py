@@ -896,7 +896,8 @@ s AS (SELECT driver_id, trip_duration,
 SELECT driver_id, count(*)::BIGINT AS rides_with_speed,
        count(*) FILTER (WHERE v > 150.0)::BIGINT AS too_fast,
        count(*) FILTER (WHERE v < 1.0 AND trip_duration >= 600)::BIGINT AS too_slow,
-       (count(*) FILTER (WHERE v > 150.0) + count(*) FILTER (WHERE v < 1.0 AND trip_duration >= 600))
+       (count(*) FILTER (WHERE v > 150.0)
+        + count(*) FILTER (WHERE v < 1.0 AND trip_duration >= 600))
          ::DOUBLE / count(*) AS outlier_share
 FROM s WHERE v IS NOT NULL GROUP BY driver_id
 """

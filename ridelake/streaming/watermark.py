@@ -142,7 +142,9 @@ def run_hourly_counts(
 def hourly_counts(spark: SparkSession, sink: HourlyCountsSink) -> DataFrame:
     """The hourly table: partial counts of all batches summed per window."""
     parts = read_batches(
-        spark, sink.partials_dir, "window_start timestamp_ntz, ride_count bigint, fare decimal(30,2)"
+        spark,
+        sink.partials_dir,
+        "window_start timestamp_ntz, ride_count bigint, fare decimal(30,2)",
     )
     return parts.groupBy("window_start").agg(
         F.sum("ride_count").cast("bigint").alias("ride_count"),
