@@ -154,3 +154,13 @@ def test_null_pickups_go_to_their_own_partition(spark, tmp_path):
     got = {(str(r.pickup_date) if r.pickup_date else None): r.rows
            for r in warehouse.partition_counts(spark, path).collect()}
     assert got == {"2025-01-01": 1, None: 2}
+
+
+def test_typed_read_by_position_keeps_text_and_nulls_bad_numbers(spark, tmp_path):
+    from ridelake.sources import delimited_scan_typed
+
+    path = tmp_path / "t.csv"
+    path.write_text('code,name,amount\n0012,"Doe, J",x\n0013,,7\n')
+    df = delimited_scan_typed(spark, str(path), spark.createDataFrame(
+        [], "a string, b string, c int").schema)
+    assert sorted(tuple(r) for r in df.collect()) == [("0012", "Doe, J", None), ("0013", None, 7)]
