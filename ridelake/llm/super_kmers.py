@@ -27,7 +27,7 @@ from ridelake.llm.words import pieces, span_hashes, text_bytes
 _PLACE_BITS = 28
 _PLACE = np.uint64((1 << _PLACE_BITS) - 1)
 #: Blocks for each shuffle partition, so that the blocks of one bucket fit in a task's memory.
-BUCKETS_PER_PARTITION = 4
+BUCKETS_PER_PARTITION = 2
 
 #: Symbols of several texts: their bytes, the start and end of each symbol, and its text.
 Symbols = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]

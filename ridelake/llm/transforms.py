@@ -23,16 +23,14 @@ class Transform:
     def __init__(self, symbols: np.ndarray, ends: np.ndarray):
         """``ends``: for each string the place after its 0."""
         size = np.diff(ends, prepend=0)
-        first = np.repeat(ends - size, size)
-        length = np.repeat(size, size)
-        place = np.arange(len(symbols))
+        place = np.arange(len(symbols), dtype=np.int32)
+        back = place - 1
+        back[ends - size] = ends - 1
         order = place
-        for step in range(int(size.max()) - 1, -1, -1):
-            ahead = order - first[order] + step
-            key = symbols[first[order] + ahead % length[order]]
-            order = order[np.argsort(key, kind="stable")]
+        for _ in range(int(size.max())):
+            order = back[order]
+            order = order[np.argsort(symbols[order], kind="stable")]
         self.rows = order
-        back = np.where(place == first, first + length - 1, place - 1)
         self.before = symbols[back[order]]
         self.earlier = np.empty_like(order)
         self.earlier[np.argsort(self.before, kind="stable")] = place
@@ -44,16 +42,18 @@ def common_prefix_blocks(shards: list[Transform], depth: int) -> tuple[np.ndarra
     sizes = [len(s.rows) for s in shards]
     base = np.cumsum(sizes) - sizes
     before = np.concatenate([s.before for s in shards])
+    base = base.astype(np.int32)
     earlier = np.concatenate([s.earlier + b for s, b in zip(shards, base, strict=True)])
     rows = np.concatenate([s.rows + b for s, b in zip(shards, base, strict=True)])
-    interleave = np.arange(len(rows))
-    block = np.zeros(len(rows), dtype=np.int64)
+    interleave = np.arange(len(rows), dtype=np.int32)
+    block = np.zeros(len(rows), dtype=np.int32)
     for _ in range(depth):
         symbol = before[interleave]
         moved = np.argsort(symbol, kind="stable")
         symbol, block = symbol[moved], block[moved]
         apart = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
-        block = np.concatenate([[0], np.cumsum(apart)])
+        np.cumsum(apart, out=block[1:])
+        block[0] = 0
         interleave = earlier[interleave[moved]]
     return rows[interleave], block
 

@@ -78,11 +78,23 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, equal for equal bytes."""
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_LETTER[data] * _power(len(data), "up", _BASE), out=sums[1:])
-    back = _power(len(data) + 1, "down", pow(_BASE, -1, 2**64))
-    return mixed((sums[ends] - sums[starts]) * back[starts])
+    """A 64-bit hash of the bytes of each span, equal for equal bytes. Starts are in order."""
+    found = np.empty(len(starts), dtype=np.uint64)
+    at = 0
+    while at < len(starts):
+        low = int(starts[at])
+        to = len(starts)
+        if len(data) > 2 * PIECE_BYTES:
+            to = max(at + 1, int(np.searchsorted(starts, low + PIECE_BYTES)))
+        part = data[low : int(ends[at:to].max())]
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.multiply(_LETTER[part], _power(len(part), "up", _BASE), out=sums[1:])
+        np.cumsum(sums, out=sums)
+        back = _power(len(part) + 1, "down", pow(_BASE, -1, 2**64))
+        begin = starts[at:to] - low
+        found[at:to] = mixed((sums[ends[at:to] - low] - sums[begin]) * back[begin])
+        at = to
+    return found
 
 
 def joined_words(
