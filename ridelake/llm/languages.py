@@ -139,7 +139,7 @@ def identify_languages(
     )
 
 
-def with_known_language(docs: DataFrame, least_score: float = 0.1) -> DataFrame:
+def with_known_language(docs: DataFrame, least_score: float = 0.05) -> DataFrame:
     """The rows of ``docs`` whose text resembles a known language, with all their columns.
 
     Rejected are texts without a letter and those whose best cosine is under ``least_score``.
