@@ -97,7 +97,8 @@ def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     dphi = F.radians(F.col(lat2) - F.col(lat1))
     dlmb = F.radians(F.col(lon2) - F.col(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # ``least`` skips NULL, so a missing coordinate must be told apart first.
+    return F.when(a.isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(a))))
 
 
 def grid_cell(lat: str, lon: str) -> tuple[Column, Column]:

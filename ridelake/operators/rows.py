@@ -6,11 +6,10 @@ Three flavours:
   after leading preference values. It is a ``min`` over a struct, so Spark aggregates partially
   before the shuffle: a key repeated on many rows (even a third of the table) is collapsed on the
   map side instead of landing in one task.
+- ``first_row_per_key``: the first row under any mixed ascending/descending order. Spark cuts every
+  task's rows to one per key before the shuffle, so a hot key is not sorted in one task.
 - ``row_per_key_by_file``: per key, the rows of the latest (or earliest) landed file, and among
-  them the smallest. Files are numbered in landing order once (a small table), so the choice is a
-  single ``min`` with partial aggregation instead of a window sorting every copy of a key.
-- ``first_row_per_key``: the first row under any mixed ascending/descending order, via
-  ``row_number`` over a window partitioned by the key (for groups known to be bounded).
+  them the smallest.
 """
 
 from __future__ import annotations
@@ -18,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.numbering import index_in_key_order
-from ridelake.operators.sizing import broadcast_if_small
+from ridelake.functions import nulls_last_order
 
 
 def _ordered_struct(columns: list[str], lead: list[Column] | None = None) -> Column:
@@ -72,23 +70,6 @@ def first_row_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> Da
     )
 
 
-def file_numbers(df: DataFrame) -> DataFrame:
-    """Each distinct landed file ``(landed_at, src_file)`` numbered 0.. in landing order.
-
-    The landing time is written at fixed width in front of the file name, so text order is
-    landing order, then name order. Files with a NULL landing time or name get no number.
-    """
-    files = (
-        df.select("landed_at", "src_file")
-        .where(F.col("landed_at").isNotNull() & F.col("src_file").isNotNull())
-        .distinct()
-    )
-    order = F.concat(
-        F.date_format("landed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("|"), F.col("src_file")
-    )
-    return index_in_key_order(files.withColumn("_file_order", order), "_file_order", "file_no")
-
-
 def row_per_key_by_file(
     df: DataFrame,
     keys: list[str],
@@ -97,13 +78,12 @@ def row_per_key_by_file(
 ) -> DataFrame:
     """Per key, the smallest row among those of its latest (``latest``) or earliest landed file.
 
-    ``lead`` expressions (ascending, NULLs last) are preferred even before the file; rows of no
-    file (NULL landing time or name) come after every filed row.
+    Files are ordered by ``landed_at``, then ``src_file``; rows without a landing time come last.
+    ``lead`` expressions (ascending, NULLs last) are preferred even before the file.
     """
-    files = file_numbers(df).select("landed_at", "src_file", "file_no")
-    numbered = df.join(broadcast_if_small(files), ["landed_at", "src_file"], "left").select(
-        *df.columns, "file_no"
-    )
-    rank = -F.col("file_no") if latest else F.col("file_no")
-    best = smallest_row_per_key(numbered, keys, lead=[*(lead or []), rank])
-    return best.select(*df.columns)
+    by_file = [
+        F.col(c).desc_nulls_last() if latest else F.col(c).asc_nulls_last()
+        for c in ("landed_at", "src_file")
+    ]
+    order = [*(c.asc_nulls_last() for c in lead or []), *by_file, *nulls_last_order(df.columns)]
+    return first_row_per_key(df, keys, order).select(*df.columns)

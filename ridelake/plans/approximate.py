@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from ridelake.functions import grid_cell, seeded_unit
 from ridelake.plans.cleaning import rides_with_clean_keys
+from ridelake.plans.generation import with_occurrence
 from ridelake.schemas import RIDE_FEED_COLUMNS
 from ridelake.sources import feeds
 
-DISTINCT_RSD = 0.01
+#: 2^14 registers give a relative standard deviation under 1%; few values take few bytes.
+SKETCH_BITS = 14
 PERCENTILE_ACCURACY = 10_000
 
 
@@ -32,9 +34,11 @@ def approx_distinct_customers_per_driver(rides: DataFrame) -> DataFrame:
         .groupBy("driver_id")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("ride_count"),
-            F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias(
-                "approx_customers"
-            ),
+            F.coalesce(
+                F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_BITS)), F.lit(0)
+            )
+            .cast("bigint")
+            .alias("approx_customers"),
         )
     )
 
@@ -89,12 +93,14 @@ def approx_top_pickup_cells_job(spark: SparkSession, base_dir: str) -> DataFrame
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction``, repeatably for ``seed``.
 
-    The draw hashes the row's own content, so the sample does not depend on partitioning or
-    retries. Exact copies of a row share their draw.
+    The draw hashes the row's own content and its number among exact copies, so copies are drawn
+    apart and the sample does not depend on partitioning or retries.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    return df.where(seeded_unit(seed, "sample", *df.columns) < F.lit(fraction))
+    numbered = with_occurrence(df, df.columns)
+    drawn = seeded_unit(seed, "sample", *df.columns, "_occ") < F.lit(fraction)
+    return numbered.where(drawn).select(*df.columns)
 
 
 def ride_sample_by_day_job(spark: SparkSession, base_dir: str) -> DataFrame:

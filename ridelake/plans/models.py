@@ -43,6 +43,8 @@ FEATURES = [
     "coords_ok",
 ]
 HOLDOUT_PERCENT = 20
+#: Partitions of the data that models are trained on.
+TRAINING_PARTS = 16
 MAX_DURATION = 86_399
 
 
@@ -100,14 +102,13 @@ def is_holdout(id_col: str = "id") -> Column:
     return seeded_hash(0, "holdout", id_col) % 100 < HOLDOUT_PERCENT
 
 
-def spread_for_iterations(df: DataFrame) -> DataFrame:
-    """At least one partition per core for data that iterative training scans many times.
+def spread_for_iterations(df: DataFrame, parts: int = TRAINING_PARTS) -> DataFrame:
+    """Deal rows into ``parts`` partitions by their content, in order inside each.
 
-    Adaptive execution may coalesce a small input into a single partition, which would leave
-    every training pass to one task; larger inputs keep their own partitioning.
+    Forests sample and k-means starts by partition, so this makes the model the same on any number
+    of cores. Raise ``parts`` for tables of many gigabytes.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(parts, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def fit_duration_model(train: DataFrame, seed: int = 42) -> PipelineModel:
@@ -172,7 +173,9 @@ def hourly_median_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def evaluate_duration_model(trips: DataFrame, model_path: str, seed: int = 42) -> DataFrame:
     """Train on ~80% of trip IDs, save the model, and report held-out RMSLE vs the baseline."""
-    rows = training_rows(trips).withColumn("_test", is_holdout())
+    rows_path = f"{model_path}-rows"
+    training_rows(trips).withColumn("_test", is_holdout()).write.mode("overwrite").parquet(rows_path)
+    rows = trips.sparkSession.read.parquet(rows_path)
     train, test = rows.where(~F.col("_test")), rows.where(F.col("_test"))
     model = fit_duration_model(train, seed)
     model.write().overwrite().save(model_path)
@@ -213,38 +216,41 @@ def trip_duration_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- hotspots ------------------------------------------------------------------------------
 
 
-def pickup_points(rides: DataFrame, tail: float = 0.001) -> DataFrame:
-    """Pickup points inside the service area.
-
-    Points must have coordinates on the globe and not exactly (0, 0); the service area is the
-    box between the ``tail`` and ``1 - tail`` quantiles of latitude and longitude, so stray
-    far-away points do not each claim a cluster. The quantiles are approximate (a bounded
-    sketch) and come back as four numbers.
-    """
-    valid = rides.where(
+def pickup_points(rides: DataFrame) -> DataFrame:
+    """All pickup points with coordinates on the globe and not exactly (0, 0)."""
+    return rides.where(
         F.col("pickup_latitude").between(-90, 90)
         & F.col("pickup_longitude").between(-180, 180)
         & ~((F.col("pickup_latitude") == 0) & (F.col("pickup_longitude") == 0))
     ).select("pickup_latitude", "pickup_longitude")
-    (lat_lo, lat_hi), (lon_lo, lon_hi) = valid.approxQuantile(
-        ["pickup_latitude", "pickup_longitude"], [tail, 1 - tail], tail / 2
-    )
-    return valid.where(
-        F.col("pickup_latitude").between(lat_lo, lat_hi)
-        & F.col("pickup_longitude").between(lon_lo, lon_hi)
-    )
+
+
+def service_area(points: DataFrame, tail: float = 0.001) -> DataFrame:
+    """The points between the ``tail`` and ``1 - tail`` quantiles of latitude and longitude, in
+    whole hundredths of a degree, so that counting them takes bounded memory.
+
+    Cluster centres are placed on these, or stray far-away points would each claim one.
+    """
+    lat, lon = (F.floor(F.col(c) * 100) for c in ("pickup_latitude", "pickup_longitude"))
+    tails = F.array(F.lit(tail), F.lit(1 - tail))
+    row = points.agg(F.percentile(lat, tails), F.percentile(lon, tails)).first()
+    if row[0] is None:
+        return points
+    return points.where(lat.between(*row[0]) & lon.between(*row[1]))
 
 
 def pickup_hotspots(rides: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
-    """k-means over pickup points: each cluster's centre and number of rides."""
-    points = spread_for_iterations(
-        VectorAssembler(inputCols=["pickup_latitude", "pickup_longitude"], outputCol="features")
-        .transform(pickup_points(rides))
-        .select("features")
-    ).cache()
+    """k-means hotspots: each cluster's centre, and the rides nearest to it. Every valid pickup is
+    counted."""
+    assembler = VectorAssembler(
+        inputCols=["pickup_latitude", "pickup_longitude"], outputCol="features"
+    )
+    valid = pickup_points(rides)
+    points = assembler.transform(spread_for_iterations(service_area(valid))).cache()
     try:
         model = KMeans(k=k, seed=seed, maxIter=40).fit(points)
-        counts = model.transform(points).groupBy(F.col("prediction").alias("cluster_id")).agg(
+        every = assembler.transform(valid)
+        counts = model.transform(every).groupBy(F.col("prediction").alias("cluster_id")).agg(
             F.count(F.lit(1)).cast("bigint").alias("ride_count")
         )
         centers = model.clusterCenters()

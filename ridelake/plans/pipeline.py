@@ -17,6 +17,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.plans.cleaning import clean_customers, clean_drivers, clean_rides, write_zone
 from ridelake.plans.generation import DEFAULT_SEED, enrich_trips_uniform
@@ -29,9 +30,21 @@ from ridelake.streaming.source import path_exists
 
 
 def land_once(df: DataFrame, path: str) -> None:
-    """Land a table as CSV unless this run already landed it completely."""
-    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+    """Land a table as CSV unless this run already landed it completely.
+
+    A run folder belongs to one input: other rows than those landed before are refused.
+    """
+    spark = df.sparkSession
+    rows = df.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")
+    ).first()
+    content = f"{rows['n']} rows, content {rows['h']}"
+    mark = f"{path}_input"
+    if not path_exists(spark, f"{mark}/_SUCCESS"):
         csv_sink_overwrite(df, path)
+        spark.createDataFrame([(content,)], "value string").write.mode("overwrite").text(mark)
+    elif spark.read.text(mark).first()["value"] != content:
+        raise ValueError(f"{path} already holds other rows: use a new run folder for new input")
 
 
 def daily_warehouse_refresh(

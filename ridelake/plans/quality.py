@@ -7,7 +7,6 @@ aggregate over that table, instead of one job per column.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,38 +186,27 @@ def table_checks(
     )
 
 
-def gate_reports(
-    spark: SparkSession,
-    tables: dict[str, DataFrame],
-    staging_dir: str,
-    fare_minimum: float = 0.0,
-) -> DataFrame:
+def gate_reports(tables: dict[str, DataFrame], fare_minimum: float = 0.0) -> DataFrame:
     """Every check of the gate as report rows; no check stops the others.
 
-    Each table is staged once as CSV; its schema is inferred from the staged files and its NULL
-    and fare checks run on the staged rows in one aggregate, so what is judged is exactly what
-    would be loaded. The tables are independent, so they are staged by concurrent Spark jobs.
+    Each table is read once: its NULL and fare checks and its number of rows are one aggregate. The
+    schema check compares column names and types as they are; a table without rows fails it.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        staged_tables = dict(
-            zip(
-                tables,
-                pool.map(lambda item: write_and_infer(item[1], f"{staging_dir}/{item[0]}"),
-                         tables.items()),
-            )
-        )
     parts = []
-    for table, staged in staged_tables.items():
-        mins = {"fare": fare_minimum} if table == "ride" else {}
-        if staged.columns:
-            parts.append(table_checks(staged, table, mins))
-        schema = schema_match(spark, staged, table)
+    for table, df in tables.items():
+        if df.columns:
+            parts.append(table_checks(df, table, {"fare": fare_minimum} if table == "ride" else {}))
+        differing = schema_match(df.sparkSession, df, table).where(~F.col("passed")).count()
+        violations = F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0)) + differing
         parts.append(
-            schema.groupBy("table_name").agg(
+            df.agg(violations.cast("bigint").alias("violations"))
+            .select(
+                F.lit(table).alias("table_name"),
                 F.lit("schema").alias("check_name"),
                 F.lit("").alias("column_name"),
-                F.count_if(~F.col("passed")).alias("violations"),
-            ).transform(_report)
+                "violations",
+            )
+            .transform(_report)
         )
     return reduce(DataFrame.unionByName, parts)
 
@@ -238,7 +226,7 @@ def verdict(reports: DataFrame) -> DataFrame:
 def quality_gate_verdict_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The verdict over the clean tables, with the per-check report kept beside it."""
     run = new_run_dir(spark, "quality-gate")
-    reports = gate_reports(spark, clean_tables(spark, base_dir), f"{run}/staged")
+    reports = gate_reports(clean_tables(spark, base_dir))
     reports.write.mode("overwrite").parquet(f"{run}/report")
     return verdict(spark.read.parquet(f"{run}/report"))
 
@@ -301,24 +289,21 @@ def key_cardinality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def orphan_ride_keys(rides: DataFrame, drivers: DataFrame, customers: DataFrame) -> DataFrame:
     """Rides whose non-NULL driver or customer key is unknown to its dimension.
 
-    Orphan keys are found on distinct key sets first (ride keys against known keys), so no hot
-    key is shuffled row by row; rides are then flagged through a size-checked broadcast of the
-    orphan keys alone. NULL keys are never orphans.
+    Rides are read once and joined to the known keys, which are broadcast if they measure small.
+    NULL keys are never orphans.
     """
 
-    def orphan_keys(key: str, dim: DataFrame, flag: str) -> DataFrame:
-        ride_keys = rides.where(F.col(key).isNotNull()).select(key).distinct()
-        known = dim.where(F.col(key).isNotNull()).select(key).distinct()
-        return ride_keys.join(known, key, "left_anti").withColumn(flag, F.lit(True))
+    def known(key: str, dim: DataFrame, flag: str) -> DataFrame:
+        keys = dim.where(F.col(key).isNotNull()).select(key).distinct()
+        return broadcast_if_small(keys.withColumn(flag, F.lit(True)))
 
-    bad_d = broadcast_if_small(orphan_keys("driver_id", drivers, "_d"))
-    bad_c = broadcast_if_small(orphan_keys("customer_id", customers, "_c"))
     flagged = (
         rides.select("id", "src_file", "driver_id", "customer_id")
-        .join(bad_d, "driver_id", "left")
-        .join(bad_c, "customer_id", "left")
+        .join(known("driver_id", drivers, "_d"), "driver_id", "left")
+        .join(known("customer_id", customers, "_c"), "customer_id", "left")
     )
-    is_d, is_c = F.col("_d").isNotNull(), F.col("_c").isNotNull()
+    is_d = F.col("driver_id").isNotNull() & F.col("_d").isNull()
+    is_c = F.col("customer_id").isNotNull() & F.col("_c").isNull()
     return flagged.where(is_d | is_c).select(
         "id",
         "src_file",

@@ -821,10 +821,11 @@ FROM r GROUP BY ROLLUP (vendor_id, pickup_month, iso_weekday)
 TRIP_DISTANCE_SPEED_SQL = """
 WITH d AS (
   SELECT id, trip_duration,
-         2 * 6371.0 * asin(least(1.0, sqrt(
+         CASE WHEN dropoff_latitude - pickup_latitude + dropoff_longitude - pickup_longitude
+                   IS NOT NULL THEN 2 * 6371.0 * asin(least(1.0, sqrt(
            pow(sin(radians(dropoff_latitude - pickup_latitude) / 2), 2)
            + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))
-             * pow(sin(radians(dropoff_longitude - pickup_longitude) / 2), 2)))) AS distance_km
+             * pow(sin(radians(dropoff_longitude - pickup_longitude) / 2), 2)))) END AS distance_km
   FROM ride_feed)
 SELECT id, trip_duration, distance_km,
        CASE WHEN trip_duration > 0 THEN distance_km / (trip_duration / 3600.0) END AS speed_kmh
@@ -886,7 +887,8 @@ FROM c, a
 DRIVER_SPEED_OUTLIERS_SQL = f"""
 WITH r AS ({CLEAN_RIDE_SQL}),
 s AS (SELECT driver_id, trip_duration,
-             CASE WHEN trip_duration > 0 THEN
+             CASE WHEN trip_duration > 0 AND dropoff_latitude - pickup_latitude
+                       + dropoff_longitude - pickup_longitude IS NOT NULL THEN
                2 * 6371.0 * asin(least(1.0, sqrt(
                  pow(sin(radians(dropoff_latitude - pickup_latitude) / 2), 2)
                  + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))

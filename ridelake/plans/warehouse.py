@@ -109,7 +109,7 @@ def gated_publish(
     # The three tables are independent: stage them, and later load them, by concurrent jobs.
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
         staged = dict(zip(tables, pool.map(stage, tables.items())))
-    reports = gate_reports(spark, staged, f"{staging_dir}/checked")
+    reports = gate_reports(staged)
     reports.write.mode("overwrite").parquet(f"{staging_dir}/report")
     passed = verdict(spark.read.parquet(f"{staging_dir}/report")).first()["passed"]
     counts = {}

@@ -9,7 +9,7 @@ written as ``yyyy-MM-dd HH:mm:ss`` for both zoned and zoneless timestamps.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -27,6 +27,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIME_FORMAT,
     "timestampNTZFormat": TIME_FORMAT,
+    # Text may hold line breaks, so a file cannot be split on reading; this bounds its size.
+    "maxRecordsPerFile": "1000000",
 }
 
 # On read, Spark turns any value equal to ``nullValue`` into NULL after quoted empty strings
@@ -36,6 +38,7 @@ READ_OPTIONS = {
     **_DIALECT,
     "nullValue": "\u0000",
     "emptyValue": "",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIME_FORMAT,
@@ -70,14 +73,21 @@ def csv_scan_infer(spark: SparkSession, path: str) -> DataFrame:
 
     Inference is a full pass over the data, so it belongs at the edge only: int, then bigint,
     double, timestamp (``yyyy-MM-dd HH:mm:ss``), else string; an all-empty column is string.
+    Numbers beyond bigint are double, and ``true`` and ``false`` are text.
     """
-    return (
+    inferred = (
         spark.read.options(**READ_OPTIONS)
         .option("inferSchema", "true")
         .option("samplingRatio", "1.0")
         .option("preferDate", "false")
         .csv(path)
     )
+    other = {"decimal": DoubleType(), "boolean": StringType()}
+    kinds = [
+        StructField(f.name, other.get(f.dataType.typeName(), f.dataType)) for f in inferred.schema
+    ]
+    wanted = StructType(kinds)
+    return inferred if wanted == inferred.schema else csv_scan_schema(spark, path, wanted)
 
 
 def csv_scan_schema(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

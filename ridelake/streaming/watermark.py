@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions import cents
+from ridelake.functions import cents, epoch_micros_ntz
 from ridelake.functions.expressions import FARE_DECIMAL
 from ridelake.operators import broadcast_if_small
 from ridelake.operators.numbering import running_total_in_key_order
@@ -44,8 +44,8 @@ def file_watermarks(batch: DataFrame, seen: DataFrame, delay_hours: int) -> Data
         F.max("pickup_datetime").alias("_file_max")
     )
     # Landing order as one sortable key: zero-padded landing time, then the file name.
-    order = F.concat(F.date_format("landed_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("|"),
-                     F.col("src_file"))
+    landed = F.lpad(epoch_micros_ntz("landed_at").cast("string"), 20, "0")
+    order = F.concat(landed, F.lit("|"), F.col("src_file"))
     # A backfill batch may hold every file ever landed: the running maximum over earlier files
     # is computed range by range rather than in one task.
     with_prior = running_total_in_key_order(

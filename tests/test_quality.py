@@ -76,25 +76,25 @@ def test_gate_passes_clean_tables_and_fails_each_rule(spark, tmp_path):
     )
     good = spark.sql(ride_sql.format(fare="60.0D"))
     tables = {"customer": customers, "driver": drivers, "ride": good}
-    ok = quality.verdict(quality.gate_reports(spark, tables, str(tmp_path / "a"))).collect()[0]
+    ok = quality.verdict(quality.gate_reports(tables)).collect()[0]
     assert ok.passed is True and ok.failed_checks == 0 and ok.failed == []
 
     bad = spark.sql(ride_sql.format(fare="-1.0D"))
     res = quality.verdict(
-        quality.gate_reports(spark, {**tables, "ride": bad}, str(tmp_path / "b"))
+        quality.gate_reports({**tables, "ride": bad})
     ).collect()[0]
     assert res.passed is False and res.failed == ["ride.min_value.fare"]
 
     # One NULL fare among known ones: an all-NULL column would also infer as string.
     nulls = good.unionByName(spark.sql(ride_sql.format(fare="CAST(NULL AS DOUBLE)")))
     res = quality.verdict(
-        quality.gate_reports(spark, {**tables, "ride": nulls}, str(tmp_path / "c"))
+        quality.gate_reports({**tables, "ride": nulls})
     ).collect()[0]
     assert res.failed == ["ride.not_null.fare"]
 
     empty = customers.limit(0)
     res = quality.verdict(
-        quality.gate_reports(spark, {**tables, "customer": empty}, str(tmp_path / "d"))
+        quality.gate_reports({**tables, "customer": empty})
     ).collect()[0]
     assert res.passed is False and "customer.schema." in res.failed
 
