@@ -1,8 +1,9 @@
 """Sessionization that survives a hot key.
 
 Splitting a key's events into sessions by gaps needs them in time order. A window over all rides of
-one driver puts a fleet driver with a large share of all rides into one task. Here each key's
-events are first sessionized within (key, hour) chunks in parallel; then the chunk sessions, at
+one driver puts a fleet driver with a large share of all rides into one task. Here events of a key
+at the same instant are first merged, so an hour of whole seconds has at most 3,600 rows; they are
+sessionized within (key, hour) chunks in parallel; then the chunk sessions, at
 most a few per key and hour, are stitched: a chunk session joins the previous one when the gap
 between the previous session's last event and its first event is within the limit. The result
 equals a single ordered pass over all events of the key.
@@ -34,8 +35,12 @@ def sessionize(
     ``'min'`` or ``'max'``; each session gets ``session_start`` (first ``ts``) and
     ``session_last`` (last ``ts``) besides. Equal timestamps always share a session.
     """
-    rows = df.select(
-        key, ts, hour_chunk(ts).alias("_chunk"), *[c.alias(n) for n, (c, _) in aggs.items()]
+    combine = {"sum": F.sum, "min": F.min, "max": F.max}
+    rows = (
+        df.select(key, ts, *[c.alias(n) for n, (c, _) in aggs.items()])
+        .groupBy(key, ts)
+        .agg(*[combine[how](n).alias(n) for n, (_, how) in aggs.items()])
+        .withColumn("_chunk", hour_chunk(ts))
     )
     w = Window.partitionBy(key, "_chunk").orderBy(ts)
     prev = F.lag(ts).over(w)
@@ -45,7 +50,6 @@ def sessionize(
     numbered = rows.withColumn("_new", is_new).withColumn(
         "_sess", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    combine = {"sum": F.sum, "min": F.min, "max": F.max}
     chunk_sessions = numbered.groupBy(key, "_chunk", "_sess").agg(
         F.min(ts).alias("session_start"),
         F.max(ts).alias("session_last"),

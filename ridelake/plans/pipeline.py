@@ -1,62 +1,70 @@
 """The daily run as one Spark job: enrich, land, ingest, clean, check and publish.
 
-1. Trips become rides: each gets a seeded uniform draw of a driver and a customer and a fare.
-2. Rides, customers and drivers land as header-bearing CSV folders (times yyyy-MM-dd HH:mm:ss).
-3. Each landing folder is ingested once into the raw zone by a file stream with a checkpoint.
-4. Keys are cleaned and the clean zone is written.
-5. The gate checks the clean tables; the warehouse is published only if every check passes.
-
-A rerun of the same day in the same run folder is safe: landing is skipped once it is complete,
-the streams take no file twice, the clean zone and the warehouse tables are replaced, and the
-seeded draws give the same rides. A rejected run leaves earlier warehouse tables as they were.
-No scheduling or mail is involved: the returned rows state the outcome.
+1. Raw trips are checked; those that break a rule go to quarantine with their reasons.
+2. Stand-in customers and drivers are generated, and each valid trip draws one of each and a fare.
+3. The three tables land as header-bearing CSV folders (times yyyy-MM-dd HH:mm:ss).
+4. Each landing folder is ingested once into the raw zone by a file stream with a checkpoint.
+5. Keys are cleaned and the clean zone is written.
+6. The gate checks the clean tables; the warehouse is published only if every check passes.
+
+All zones lie under one folder. The clean zone, the quarantine and the warehouse tables have fixed
+names there, and a new run replaces them. Landing and raw zone belong to the input: their folder is
+named after its content, so a restarted run goes on where it stopped and another day's trips never
+mix with them. A rejected run leaves earlier warehouse tables as they were. No scheduling or mail
+is involved: the returned rows state the outcome.
 """
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.plans.cleaning import clean_customers, clean_drivers, clean_rides, write_zone
-from ridelake.plans.generation import DEFAULT_SEED, enrich_trips_uniform
+from ridelake.plans.generation import (
+    DEFAULT_SEED,
+    enrich_trips_uniform,
+    generate_customers,
+    generate_drivers,
+)
+from ridelake.plans.quality import split_valid_trips, validate_trips
 from ridelake.plans.warehouse import gated_publish
 from ridelake.schemas import CUSTOMER_SCHEMA, DRIVER_SCHEMA, RIDE_SCHEMA
-from ridelake.session import new_database_name, new_run_dir
+from ridelake.session import work_root
 from ridelake.sources import csv_sink_overwrite, feeds
 from ridelake.streaming.ingest import ingest_landed_files, read_raw_zone
 from ridelake.streaming.source import path_exists
 
 
-def land_once(df: DataFrame, path: str) -> None:
-    """Land a table as CSV unless this run already landed it completely.
+def content_name(*tables: DataFrame, seed: int) -> str:
+    """A name for the rows of ``tables`` and the seed: the same for the same rows in any order."""
+    parts = [str(seed)]
+    for df in tables:
+        total = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+        parts += map(str, df.agg(F.count(F.lit(1)), total).first())
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
-    A run folder belongs to one input: other rows than those landed before are refused.
-    """
-    spark = df.sparkSession
-    rows = df.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")
-    ).first()
-    content = f"{rows['n']} rows, content {rows['h']}"
-    mark = f"{path}_input"
-    if not path_exists(spark, f"{mark}/_SUCCESS"):
+
+def land_once(df: DataFrame, path: str) -> None:
+    """Land a table as CSV unless it was already landed completely."""
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
         csv_sink_overwrite(df, path)
-        spark.createDataFrame([(content,)], "value string").write.mode("overwrite").text(mark)
-    elif spark.read.text(mark).first()["value"] != content:
-        raise ValueError(f"{path} already holds other rows: use a new run folder for new input")
 
 
-def daily_warehouse_refresh(
+def publish_rides(
     spark: SparkSession,
     trips: DataFrame,
     drivers: DataFrame,
     customers: DataFrame,
-    run_dir: str,
+    zone_dir: str,
     db: str,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Run the whole day in ``run_dir`` and publish to database ``db`` if the gate passes."""
+    """Make rides of ``trips``, move all three tables through the zones in ``zone_dir`` and publish
+    them to database ``db`` if the gate passes."""
+    run_dir = f"{zone_dir}/runs/{content_name(trips, drivers, customers, seed=seed)}"
     rides = enrich_trips_uniform(trips, drivers, customers, seed)
     landed = {
         "ride": (rides, RIDE_SCHEMA),
@@ -76,20 +84,46 @@ def daily_warehouse_refresh(
             schema,
         )
         raw = read_raw_zone(spark, f"{run_dir}/raw/{name}_data")
-        return write_zone(cleaners[name](raw), f"{run_dir}/clean/{name}")
+        return write_zone(cleaners[name](raw), f"{zone_dir}/clean/{name}")
 
     # The three tables are independent until the gate: run their chains as concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(landed)) as pool:
         clean = dict(zip(landed, pool.map(land_ingest_clean, landed)))
-    return gated_publish(spark, clean, db, f"{run_dir}/warehouse", f"{run_dir}/staging")
+    return gated_publish(spark, clean, db, f"{zone_dir}/warehouse", f"{zone_dir}/staging")
+
+
+def daily_warehouse_refresh(
+    spark: SparkSession,
+    trips: DataFrame,
+    driver_names: DataFrame,
+    customer_names: DataFrame,
+    zone_dir: str,
+    db: str,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The whole day: valid trips with generated drivers and customers, published to ``db``.
+
+    Names and cities are drawn from ``driver_names`` and ``customer_names``.
+    """
+    split_valid_trips(validate_trips(trips), f"{zone_dir}/clean_trip", f"{zone_dir}/quarantine")
+    return publish_rides(
+        spark,
+        spark.read.parquet(f"{zone_dir}/clean_trip"),
+        generate_drivers(spark, driver_names, seed=seed),
+        generate_customers(spark, customer_names, seed=seed),
+        zone_dir,
+        db,
+        seed,
+    )
 
 
 def daily_warehouse_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily run over raw trips, in the folder ``daily`` and the database ``ridelake_daily``."""
     return daily_warehouse_refresh(
         spark,
         feeds.trip_train(spark, base_dir),
         feeds.driver_feed(spark, base_dir),
         feeds.customer_feed(spark, base_dir),
-        new_run_dir(spark, "daily-refresh"),
-        new_database_name(),
+        f"{work_root(spark)}/daily",
+        "ridelake_daily",
     )

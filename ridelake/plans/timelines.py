@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions import cents, epoch_micros_ntz, seconds_between
+from ridelake.functions import cents, seconds_between
 from ridelake.functions.expressions import FARE_DECIMAL
 from ridelake.operators.intervals import busy_seconds_per_day, peak_per_day, split_at_midnight
 from ridelake.operators.sessions import hour_chunk, sessionize
@@ -81,38 +81,38 @@ def driver_shift_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_ride_gaps(rides: DataFrame) -> DataFrame:
     """For each ride, the same customer's latest strictly earlier pickup and the gap to it.
 
-    Rides are ordered within (customer, hour) chunks; the first rides of a chunk take the last
-    pickup of the customer's previous active hour from a per-hour summary, so a customer with a
-    large share of all rides is spread over many tasks.
+    Only a customer's distinct pickup instants are put in order, within (customer, hour) chunks of
+    at most 3,600 whole seconds; the first instant of a chunk takes the last one of the customer's
+    previous active hour. Rides then look up their instant, so a customer with a large share of all
+    rides is spread over many tasks.
     """
-    r = rides.where(F.col("customer_id").isNotNull()).select(
-        "id",
-        "customer_id",
-        "pickup_datetime",
-        hour_chunk("pickup_datetime").alias("_hour"),
-        epoch_micros_ntz("pickup_datetime").alias("_x"),
-    )
-    # Same-instant rides share the previous pickup: a range frame ending one microsecond earlier.
-    w = (
-        Window.partitionBy("customer_id", "_hour")
-        .orderBy("_x")
-        .rangeBetween(Window.unboundedPreceding, -1)
+    r = rides.where(F.col("customer_id").isNotNull()).select("id", "customer_id", "pickup_datetime")
+    instants = (
+        r.select("customer_id", "pickup_datetime")
+        .distinct()
+        .withColumn("_hour", hour_chunk("pickup_datetime"))
     )
-    within = r.withColumn("_prev_in_hour", F.max("pickup_datetime").over(w))
-    hours = r.groupBy("customer_id", "_hour").agg(F.max("pickup_datetime").alias("_last"))
-    prev_hour = hours.select(
-        "customer_id",
-        "_hour",
-        F.lag("_last").over(Window.partitionBy("customer_id").orderBy("_hour")).alias("_prev_hour"),
+    in_hour = Window.partitionBy("customer_id", "_hour").orderBy("pickup_datetime")
+    hours = instants.groupBy("customer_id", "_hour").agg(F.max("pickup_datetime").alias("_last"))
+    by_hour = Window.partitionBy("customer_id").orderBy("_hour")
+    previous = (
+        instants.withColumn("_prev_in_hour", F.lag("pickup_datetime").over(in_hour))
+        .join(
+            hours.select("customer_id", "_hour", F.lag("_last").over(by_hour).alias("_prev_hour")),
+            ["customer_id", "_hour"],
+        )
+        .select(
+            "customer_id",
+            "pickup_datetime",
+            F.coalesce("_prev_in_hour", "_prev_hour").alias("prev_pickup"),
+        )
     )
-    joined = within.join(prev_hour, ["customer_id", "_hour"])
-    prev = F.coalesce("_prev_in_hour", "_prev_hour")
-    return joined.select(
+    return r.join(previous, ["customer_id", "pickup_datetime"]).select(
         "id",
         "customer_id",
         "pickup_datetime",
-        prev.alias("prev_pickup"),
-        seconds_between(prev, F.col("pickup_datetime")).alias("gap_seconds"),
+        "prev_pickup",
+        seconds_between(F.col("prev_pickup"), F.col("pickup_datetime")).alias("gap_seconds"),
     )
 
 

@@ -42,10 +42,16 @@ def clean_schemas(spark: SparkSession, base_dir: str) -> dict[str, StructType]:
 def create_warehouse_tables(
     spark: SparkSession, db: str, location: str, schemas: dict[str, StructType]
 ) -> None:
-    """Create the database and the tables if missing; existing tables keep definition and rows."""
+    """Create the database and the tables if missing; existing tables keep definition and rows.
+
+    Tables lie in ``location``, so a session with a new catalog finds the data of earlier ones.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
     for table, schema in schemas.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{table}` ({_ddl(schema)}) USING parquet")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{db}`.`{table}` ({_ddl(schema)}) USING parquet "
+            f"LOCATION '{location}/{table}'"
+        )
 
 
 def describe_tables(spark: SparkSession, db: str, tables=WAREHOUSE_TABLES) -> DataFrame:

@@ -22,6 +22,7 @@ CASES = [
     (rides.alt_layout_harmonize_job, rides.ALT_LAYOUT_HARMONIZE_SQL),
     (rides.ride_dedup_latest_job, rides.RIDE_DEDUP_LATEST_SQL),
     (rides.ride_feed_union_job, rides.RIDE_FEED_UNION_SQL),
+    (rides.daily_report_restatement_job, rides.DAILY_REPORT_RESTATEMENT_SQL),
 ]
 
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from ridelake.functions import haversine_km
 from ridelake.operators.rows import row_per_key_by_file
-from ridelake.plans import approximate, models, pipeline, quality, rides
+from ridelake.plans import approximate, models, quality, rides
 from ridelake.sources import csv_scan_infer, csv_sink_overwrite
 from ridelake.sources.csv import csv_scan_schema
 
@@ -81,13 +80,3 @@ def test_hotspots_count_stray_pickups(spark):
     got = models.pickup_hotspots(df, k=3).collect()
     assert sum(r.ride_count for r in got) == 3001
     assert all(r.center_lat > 50 for r in got)
-
-
-def test_a_used_landing_folder_refuses_other_rows(spark, tmp_path):
-    path = str(tmp_path / "landing")
-    five, nine = spark.range(5), spark.range(9)
-    pipeline.land_once(five, path)
-    pipeline.land_once(five, path)
-    with pytest.raises(ValueError, match="other rows"):
-        pipeline.land_once(nine, path)
-    assert csv_scan_infer(spark, path).count() == 5

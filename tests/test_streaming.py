@@ -7,9 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.plans import pipeline
+from ridelake.plans import pipeline, quality
 from ridelake.schemas import RIDE_FEED_COLUMNS, RIDE_FEED_SCHEMA
-from ridelake.sources import csv_sink_append
+from ridelake.sources import csv_sink_append, feeds
 from ridelake.streaming import dedup, ingest, merge, totals, watermark
 
 
@@ -147,23 +147,38 @@ def test_daily_refresh_is_rerun_safe_and_rejection_keeps_tables(spark, tmp_path)
         "customer_location string",
     )
     db, run = "ridelake_test_daily", str(tmp_path / "run")
-    first = pipeline.daily_warehouse_refresh(spark, trips, drivers, customers, run, db)
+    first = pipeline.publish_rides(spark, trips, drivers, customers, run, db)
     assert {(r.table_name, r.status, r.rows_published) for r in first.collect()} == {
         ("customer", "published", 1), ("driver", "published", 2), ("ride", "published", 20)
     }
     before = sorted(spark.table(f"{db}.ride").collect())
-    again = pipeline.daily_warehouse_refresh(spark, trips, drivers, customers, run, db)
+    again = pipeline.publish_rides(spark, trips, drivers, customers, run, db)
     assert {r.status for r in again.collect()} == {"published"}
     assert sorted(spark.table(f"{db}.ride").collect()) == before
+    fewer = pipeline.publish_rides(spark, trips.limit(5), drivers, customers, run, db)
+    assert {r.rows_published for r in fewer.collect()} == {1, 2, 5}
+    pipeline.publish_rides(spark, trips, drivers, customers, run, db)
+    assert sorted(spark.table(f"{db}.ride").collect()) == before
     dirty = customers.withColumn("customer_age", F.lit(None).cast("int")).unionByName(customers)
-    out = pipeline.daily_warehouse_refresh(
-        spark, trips, drivers, dirty, str(tmp_path / "run2"), db
+    out = pipeline.publish_rides(
+        spark, trips, drivers, dirty, run, db
     )
     assert {r.status for r in out.collect()} == {"rejected"}
     assert sorted(spark.table(f"{db}.ride").collect()) == before
     assert spark.table(f"{db}.customer").count() == 1
 
 
+def test_daily_run_publishes_the_valid_trips(spark, sf0001):
+    valid = quality.validate_trips(feeds.trip_train(spark, sf0001)).where("valid").count()
+    for _ in range(2):
+        out = pipeline.daily_warehouse_refresh_job(spark, sf0001).collect()
+        assert {(r.table_name, r.status, r.rows_published) for r in out} == {
+            ("customer", "published", 50_000),
+            ("driver", "published", 7_000),
+            ("ride", "published", valid),
+        }
+
+
 @pytest.mark.parametrize("compact_every", [1, 2, 100])
 def test_merge_gives_the_same_table_whenever_it_compacts(spark, tmp_path, compact_every):
     land, out, ck = (str(tmp_path / x) for x in ("land", "out", "ck"))
