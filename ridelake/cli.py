@@ -2,9 +2,11 @@
 
     spark-submit --py-files ridelake.zip ridelake/cli.py driver_performance /data/in /data/out
     python -m ridelake --list
+    python -m ridelake ride_ingest /landing/ride_data /raw/ride_data --checkpoint /chk/ingest
 
 Every ``*_job(spark, base_dir)`` function of ``ridelake.plans`` is a job, named without the
-suffix. The session comes from ``SparkSession.builder.getOrCreate()``, so ``spark-submit``
+suffix. ``STREAMS`` take a landing folder instead of tables, handle the files that are new since
+their last run, and need a checkpoint folder. The session comes from ``SparkSession.builder.getOrCreate()``, so ``spark-submit``
 settings (master, ``spark.checkpoint.dir``, resources) apply.
 """
 
@@ -18,6 +20,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 import ridelake.plans
+from ridelake.streaming import dedup, ingest, merge, totals, watermark
+
+STREAMS = {
+    "ride_ingest": ingest.ingest_landed_files,
+    "ride_first_arrivals": dedup.run_ride_dedup,
+    "ride_merge": merge.run_incremental_merge,
+    "ride_hourly_counts": watermark.run_hourly_counts,
+    "ride_driver_totals": totals.run_driver_totals,
+    "ride_file_quality": totals.run_file_quality,
+}
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -54,20 +66,35 @@ def run(job: str, base_dir: str, out_dir: str, spark: SparkSession | None = None
     jobs[job](session, base_dir).write.mode("overwrite").parquet(out_dir)
 
 
+def run_stream(
+    stream: str, landing_dir: str, out_dir: str, checkpoint: str, spark: SparkSession | None = None
+) -> None:
+    """Bring ``out_dir`` up to date with the files in ``landing_dir``."""
+    session = spark or SparkSession.builder.appName(f"ridelake-{stream}").getOrCreate()
+    STREAMS[stream](session, landing_dir, out_dir, checkpoint)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ridelake", description=__doc__.splitlines()[0])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("job", nargs="?")
-    parser.add_argument("base_dir", nargs="?", help="folder holding <table>.parquet inputs")
+    parser.add_argument("base_dir", nargs="?", help="folder holding <table>.parquet inputs, or landed files")
     parser.add_argument("out_dir", nargs="?", help="folder to replace with the result")
+    parser.add_argument("--checkpoint", help="progress folder of a stream")
     args = parser.parse_args(argv)
     if args.list:
         jobs = available_jobs()
         width = max(len(name) for name in jobs)
         print("\n".join(f"{name:<{width}}  {describe(fn)}" for name, fn in jobs.items()))
+        print("streams: " + ", ".join(STREAMS))
         return
     if not (args.job and args.base_dir and args.out_dir):
         parser.error("job, base_dir and out_dir are required")
+    if args.job in STREAMS:
+        if not args.checkpoint:
+            parser.error("a stream needs --checkpoint")
+        run_stream(args.job, args.base_dir, args.out_dir, args.checkpoint)
+        return
     run(args.job, args.base_dir, args.out_dir)
 
 

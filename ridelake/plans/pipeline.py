@@ -32,10 +32,9 @@ from ridelake.plans.generation import (
 from ridelake.plans.quality import split_valid_trips, validate_trips
 from ridelake.plans.warehouse import gated_publish
 from ridelake.schemas import CUSTOMER_SCHEMA, DRIVER_SCHEMA, RIDE_SCHEMA
-from ridelake.session import work_root
+from ridelake.session import path_exists, work_root
 from ridelake.sources import csv_sink_overwrite, feeds
 from ridelake.streaming.ingest import ingest_landed_files, read_raw_zone
-from ridelake.streaming.source import path_exists
 
 
 def content_name(*tables: DataFrame, seed: int) -> str:

@@ -8,6 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.schemas import TRIP_SCHEMA
+from ridelake.session import path_exists
+from ridelake.sources.csv import csv_scan_schema
+
 FEED_TABLES = (
     "ride_feed",
     "ride_feed_alt",
@@ -36,6 +40,11 @@ def ride_feed_alt(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_train(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw trips: ``trip_train.parquet``, or ``trip_train.csv`` with a header if that is what the
+    folder has."""
+    csv = f"{base_dir.rstrip('/')}/trip_train.csv"
+    if path_exists(spark, csv):
+        return csv_scan_schema(spark, csv, TRIP_SCHEMA)
     return read_table(spark, base_dir, "trip_train")
 
 

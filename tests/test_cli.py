@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from ridelake import cli
 from ridelake.plans.dimensions import driver_dimension
+from ridelake.schemas import RIDE_FEED_COLUMNS
+from ridelake.sources import csv_sink_append, csv_sink_overwrite, feeds
 
 
 def test_jobs_are_discovered():
@@ -23,3 +25,20 @@ def test_list_describes_jobs(capsys):
     out = capsys.readouterr().out
     line = next(x for x in out.splitlines() if x.startswith("driver_performance "))
     assert "driver" in line.lower() and len(line.split()) > 2
+
+
+def test_streams_run_from_the_command_line(spark, sf0001, tmp_path):
+    land, out, progress = (str(tmp_path / x) for x in ("land", "out", "progress"))
+    rides = feeds.ride_feed(spark, sf0001).select(*RIDE_FEED_COLUMNS).limit(20)
+    csv_sink_append(rides, land)
+    for _ in range(2):
+        cli.run_stream("ride_ingest", land, out, progress, spark)
+    assert spark.read.parquet(out).count() == 20
+
+
+def test_trips_may_come_as_csv(spark, sf0001, tmp_path):
+    trips = feeds.trip_train(spark, sf0001)
+    csv_sink_overwrite(trips, str(tmp_path / "trip_train.csv"))
+    again = feeds.trip_train(spark, str(tmp_path))
+    assert again.schema == trips.schema
+    assert again.exceptAll(trips).isEmpty() and again.count() == trips.count()
