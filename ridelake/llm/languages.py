@@ -76,7 +76,8 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
                 if (vector := profile(text)) is not None:
                     whole = np.rint(vector * 10_000).astype(np.int64)
                     sums[lang] = sums.get(lang, 0) + whole
-        yield pd.DataFrame({"lang": list(sums), "bundle": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "bundle": list(sums.values())})
 
     ship_library(labelled.sparkSession)
     rows = (
