@@ -16,7 +16,6 @@ from ridelake.functions.expressions import (
     pickup_month,
     seconds_between,
     strip_prefix,
-    unix_seconds_ntz,
 )
 from ridelake.functions.hashing import seeded_hash, seeded_unit
 
@@ -37,5 +36,4 @@ __all__ = [
     "seeded_unit",
     "seconds_between",
     "strip_prefix",
-    "unix_seconds_ntz",
 ]

@@ -75,11 +75,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (e - s).cast("interval second").cast("bigint")
 
 
-def unix_seconds_ntz(ts: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a zoneless timestamp."""
-    return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
 def epoch_micros_ntz(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zoneless timestamp, independent of zones.
 

@@ -1,7 +1,6 @@
 """Sources and sinks: the landed Parquet tables and CSV landing folders."""
 
 from ridelake.sources.csv import (
-    csv_read_strict,
     csv_scan_infer,
     csv_scan_schema,
     csv_sink_append,
@@ -12,7 +11,6 @@ from ridelake.sources.csv import (
 from ridelake.sources.feeds import read_table, table_path
 
 __all__ = [
-    "csv_read_strict",
     "csv_scan_infer",
     "csv_scan_schema",
     "csv_sink_append",

@@ -108,19 +108,3 @@ def delimited_scan_typed(spark: SparkSession, path: str, schema: StructType) ->
     parse as the column's type is NULL.
     """
     return csv_scan_schema(spark, path, schema)
-
-
-def csv_read_strict(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV whose header must name ``schema``'s columns in order; any mismatch fails.
-
-    With ``enforceSchema=false`` Spark checks every file's header against the schema, so a file
-    with swapped, renamed, missing or extra columns stops the job instead of loading shifted
-    values; ``FAILFAST`` does the same for a malformed row.
-    """
-    return (
-        spark.read.options(**READ_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )

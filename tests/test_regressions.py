@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridelake.functions import haversine_km
 from ridelake.operators.rows import row_per_key_by_file
 from ridelake.plans import approximate, models, quality, rides
-from ridelake.sources import csv_scan_infer, csv_sink_overwrite
+from ridelake.sources import csv_scan_infer, csv_sink_overwrite, csv_sink_timestamp_format
 from ridelake.sources.csv import csv_scan_schema
 
 
@@ -80,3 +80,12 @@ def test_hotspots_count_stray_pickups(spark):
     got = models.pickup_hotspots(df, k=3).collect()
     assert sum(r.ride_count for r in got) == 3001
     assert all(r.center_lat > 50 for r in got)
+
+
+def test_times_are_written_in_the_format_asked_for(spark, tmp_path):
+    df = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-09 02:30:00' AS t")
+    csv_sink_timestamp_format(df, str(tmp_path / "t"), "dd.MM.yyyy HH:mm")
+    assert [r.value for r in spark.read.text(str(tmp_path / "t")).collect()] == [
+        "t",
+        "09.03.2025 02:30",
+    ]
