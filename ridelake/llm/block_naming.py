@@ -31,17 +31,15 @@ def _blocks(docs: DataFrame, block_chars: int, address: Callable[[Column], Colum
     """One row per block: ``doc_id``, ``digest``, ``blocks`` (their number), ``place``,
     ``address`` and ``block``. An empty text is one empty block."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    last = F.greatest(F.floor((F.length(text) - 1) / block_chars), F.lit(0)).cast("int")
-    places = docs.select(
-        "doc_id",
-        text_digest().alias("digest"),
-        text.alias("text"),
-        (last + 1).alias("blocks"),
-        F.explode(F.sequence(F.lit(0), last)).alias("place"),
-    )
-    block = F.substring(F.col("text"), F.col("place") * block_chars + 1, F.lit(block_chars))
-    return places.select("doc_id", "digest", "blocks", "place", block.alias("block")).withColumn(
-        "address", address(F.col("block"))
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
+    blocks = F.when(text == "", F.array(F.lit(""))).otherwise(cut)
+    # Cut once per document, before the blocks become rows: a long text must not travel with each.
+    return (
+        docs.select("doc_id", text_digest().alias("digest"), blocks.alias("cut"))
+        .select(
+            "doc_id", "digest", F.size("cut").alias("blocks"), F.posexplode("cut").alias("place", "block")
+        )
+        .withColumn("address", address(F.col("block")))
     )
 
 
