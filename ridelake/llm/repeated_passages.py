@@ -46,27 +46,36 @@ def repeated_windows(keyed: DataFrame, window: int = WINDOW, gram: int = GRAM) -
 
     def find(blocks: pa.Table) -> pa.Table:
         table, same = unpacked(blocks.column("block"))
+        doc, tie, start = (table.column(c).to_numpy() for c in ("id", "tie", "start"))
+
+        def at_one_place(a: np.ndarray, b: np.ndarray, apart: np.ndarray | int = 0) -> np.ndarray:
+            """Whether windows of rows ``a`` and ``b`` are the same place of one document, which
+            the table holds more than once; neither is earlier then."""
+            return (doc[a] == doc[b]) & (tie[a] == tie[b]) & (start[a] - start[b] + apart == 0)
+
         count = table.column("windows").to_numpy().astype(np.int64)
         own = np.flatnonzero(same == np.arange(len(same)))
         first_of = np.zeros(len(same), np.int64)
         first_of[own] = np.cumsum(count[own]) - count[own]
         texts = table.column("text").take(pa.array(own)).combine_chunks()
         data, starts, ends, string = _string_windows(texts, window)
-        repeat = first_equal(data, starts, ends, string) != np.arange(len(starts))
+        row = np.repeat(own, count[own])
+        place = np.arange(len(starts)) - first_of[row]
+        first = first_equal(data, starts, ends, string)
+        later = np.flatnonzero(first != np.arange(len(first)))
+        first = first[later]
+        later = later[~at_one_place(row[later], row[first], place[later] - place[first])]
         # A row whose text an earlier row has repeats it whole.
-        row = np.append(np.repeat(own, count[own])[repeat], np.repeat(*_rest(same, count)))
-        place = np.append(
-            (np.arange(len(starts)) - first_of[np.repeat(own, count[own])])[repeat],
-            _within(count[same != np.arange(len(same))]),
-        )
+        rest = np.flatnonzero(same != np.arange(len(same)))
+        rest = rest[~at_one_place(rest, same[rest])]
+        row = np.append(row[later], np.repeat(rest, count[rest]))
+        place = np.append(place[later], _within(count[rest]))
         new = np.append(True, (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1))
         at = np.flatnonzero(new) if len(row) else np.zeros(0, np.int64)
         size = np.diff(np.append(at, len(row)))
         found = table.select(["id", "tie", "start"]).take(pa.array(row[at]))
-        start = found.column("start").to_numpy() + place[at]
-        return found.set_column(2, "start", pa.array(start)).append_column(
-            "windows", pa.array(size.astype(np.int64))
-        )
+        found = found.set_column(2, "start", pa.array(start[row[at]] + place[at]))
+        return found.append_column("windows", pa.array(size.astype(np.int64)))
 
     return (
         packed_stretches(keyed, joined_words, window, gram, buckets)
@@ -75,11 +84,6 @@ def repeated_windows(keyed: DataFrame, window: int = WINDOW, gram: int = GRAM) -
     )
 
 
-def _rest(same: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    rest = np.flatnonzero(same != np.arange(len(same)))
-    return rest, count[rest]
-
-
 def _within(sizes: np.ndarray) -> np.ndarray:
     """0, 1, ... for each size in turn."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -90,7 +94,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     ``kept_text`` has the words that stay, joined by single blanks. Windows are judged on the
     input, not on what is left. NULL texts have no words. Texts under one ``doc_id`` that differ
-    are ordered by a hash; rows that repeat id and text get the same result.
+    are ordered by a hash; rows that repeat id and text count as one document.
     """
     keyed = with_row_key(docs)
     covered = (

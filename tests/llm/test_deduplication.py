@@ -178,3 +178,20 @@ def test_repeated_ids_with_different_texts(spark):
         ("None", 1, 0),
         ("None", 60, 0),
     ]
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_a_document_listed_twice_does_not_repeat_itself(spark, partitions):
+    text = " ".join(map(str, range(60)))
+    twice = f"{text} and {text}"
+    rows = [(5, text), (5, text), (7, text), (3, "a b"), (4, twice[::-1]), (4, twice[::-1])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(partitions)
+    got = repeated_passages.remove_repeats(docs).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in got) == [
+        (3, 2, 0),
+        (4, 121, 60),
+        (4, 121, 60),
+        (5, 60, 0),
+        (5, 60, 0),
+        (7, 60, 60),
+    ]
