@@ -58,22 +58,32 @@ def write_zone(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def publish_zone(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and let the view ``name`` show it instead of the previous one.
+
+    The view changes in one step, once all files are written. Earlier folders stay for readers
+    that still use them; no file is deleted.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name.replace("_", "-"))
+    df.write.parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)
+
+
 def clean_ride_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean ride zone from the landed rides (src_file and landed_at dropped)."""
-    zone = new_run_dir(spark, "clean-ride")
-    return write_zone(clean_rides(feeds.ride_feed(spark, base_dir)), zone)
+    return publish_zone(clean_rides(feeds.ride_feed(spark, base_dir)), "clean_ride")
 
 
 def clean_customer_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean customer zone: 'cus_id' prefixes stripped and keys typed as int."""
-    zone = new_run_dir(spark, "clean-customer")
-    return write_zone(clean_customers(feeds.customer_feed(spark, base_dir)), zone)
+    return publish_zone(clean_customers(feeds.customer_feed(spark, base_dir)), "clean_customer")
 
 
 def clean_driver_ids_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean driver zone: 'driver_id' prefixes stripped and keys typed as int."""
-    zone = new_run_dir(spark, "clean-driver")
-    return write_zone(clean_drivers(feeds.driver_feed(spark, base_dir)), zone)
+    return publish_zone(clean_drivers(feeds.driver_feed(spark, base_dir)), "clean_driver")
 
 
 def rides_with_clean_keys(spark: SparkSession, base_dir: str, keep: list[str] | None = None):

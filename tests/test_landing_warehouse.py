@@ -164,3 +164,12 @@ def test_typed_read_by_position_keeps_text_and_nulls_bad_numbers(spark, tmp_path
     df = delimited_scan_typed(spark, str(path), spark.createDataFrame(
         [], "a string, b string, c int").schema)
     assert sorted(tuple(r) for r in df.collect()) == [("0012", "Doe, J", None), ("0013", None, 7)]
+
+
+def test_a_new_clean_zone_replaces_the_previous_one(spark):
+    schema = "driver_id int, driver_name string"
+    first = cleaning.publish_zone(spark.createDataFrame([(1, "Ann"), (2, None)], schema), "clean_test")
+    second = spark.createDataFrame([(3, "Bob")], schema)
+    cleaning.publish_zone(second, "clean_test")
+    assert spark.table("clean_test").collect() == second.collect()
+    assert first.count() == 2
