@@ -26,8 +26,9 @@ ACCESS_ID = "AKIA[A-Z0-9]{14,}"
 HEX_RUN = "[0-9a-f]{16,}"
 LEAST_VALUE = 12
 
-#: The weak parts and their complements.
-BARE_KEY = "(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
+#: The weak parts and their complements. "=" may stand before a key, as in NAME=key; behind one, it
+#: is the padding of a longer value.
+BARE_KEY = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
 ACCOUNT = f"(?i)\\b(?:user(?:_?name)?|login|account|client_id){ASSIGNED}[A-Za-z0-9@._-]+"
 ENDPOINT = r"(?i)\b(?:[a-z][a-z0-9+]*://|(?:host|endpoint|server)[\"']?\x20*[:=]\x20*)[^\s\"'<>]+"
 LEAST_WEAK_VALUE = 6
