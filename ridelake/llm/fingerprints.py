@@ -5,15 +5,22 @@ alone: it is an anchor when the smallest hash among the ``S``-word pieces inside
 first or its last piece. The same passage therefore has the same anchors in every document,
 whatever surrounds it, and an edit only moves the anchors it touches.
 
-``anchors`` gives them with their places, for matching passages by position. A fingerprint keeps
-the ``SKETCH`` smallest anchor hashes, enough to estimate the share of anchors two texts have in
-common whatever their length.
+Two texts are compared by all their anchors and by the distance from each anchor to the next one, so
+a passage counts wherever it stands, and a short text inside a very long one is found whole. Words
+are too coarse for short texts and for long stretches without a blank (Chinese, Japanese, encoded
+data); if either text of a pair is such a text, both are read character by character.
+Edits are hard to see in a text of up to 7 characters, which has only a few runs or none.
+
+A fingerprint is a compact extra to store with a document: the ``SKETCH`` smallest hashes of its
+word anchors.
 
 Only DataFrame functions run here.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +30,13 @@ K = 5
 S = 2
 SKETCH = 64
 
+#: Texts with fewer characters, or with so long a stretch without a blank, are read by characters.
+SHORT = 200
+UNBROKEN = 48
+#: Runs have a sixth of the characters of the shortest text, within these bounds.
+LEAST_RUN = 4
+MOST_RUN = 12
+
 
 def word_hashes(text: Column) -> Column:
     """The 64-bit hash of every word of ``text``, in order."""
@@ -54,12 +68,7 @@ def anchors(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
 
     Texts of 1 to ``k - 1`` words have one anchor, the whole text; those without words, none.
     """
-    return (
-        docs.select("doc_id", word_hashes(F.coalesce(F.col("text"), F.lit(""))).alias("words"))
-        .select("*", piece_hashes(F.col("words"), s).alias("pieces"))
-        .select("*", anchor_places(F.col("pieces"), k, s).alias("places"))
-        .select("doc_id", _anchors(k).alias("anchors"))
-    )
+    return with_anchors(docs.select("doc_id", "text"), "text", "anchors", k, s).drop("text")
 
 
 def _anchors(k: int) -> Column:
@@ -77,52 +86,111 @@ def _anchors(k: int) -> Column:
     )
 
 
-def with_sketch(df: DataFrame, text: str, out: str, k: int = K, s: int = S) -> DataFrame:
-    """Add ``out``: the smallest ``SKETCH`` distinct anchor hashes of column ``text``, sorted."""
-    columns = [c for c in df.columns if c != out]
+def with_anchors(df: DataFrame, text: str, out: str, k: int = K, s: int = S) -> DataFrame:
+    """Add ``out``: the anchors of column ``text``, as in ``anchors``."""
     return (
-        df.select(*columns, word_hashes(F.col(text)).alias("words"))
+        df.select("*", word_hashes(F.coalesce(F.col(text), F.lit(""))).alias("words"))
         .select("*", piece_hashes(F.col("words"), s).alias("pieces"))
-        .select(*columns, "words", anchor_places(F.col("pieces"), k, s).alias("places"))
-        .select(*columns, _anchors(k).alias("found"))
-        .select(
-            *columns,
-            F.slice(
-                F.sort_array(
-                    F.array_distinct(
-                        F.transform("found", lambda a: F.shiftrightunsigned(a["hash"], 33).cast("int"))
-                    )
-                ),
-                1,
-                SKETCH,
-            ).alias(out),
-        )
+        .select("*", anchor_places(F.col("pieces"), k, s).alias("places"))
+        .select(*df.columns, _anchors(k).alias(out))
     )
 
 
-def fingerprint(sketch: str) -> Column:
+def sketch(found: str) -> Column:
+    """The smallest ``SKETCH`` distinct hashes of the anchors, cut to 31 bits and sorted."""
+    hashes = F.transform(found, lambda a: F.shiftrightunsigned(a["hash"], 33).cast("int"))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
+
+
+def fingerprint(sketch: Column) -> Column:
     """The sketch as text: 8 hexadecimal digits for each hash."""
     return F.array_join(F.transform(sketch, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
 
 
-def _estimated_size(sketch: Column) -> Column:
-    """How many distinct anchors a text has: counted up to ``SKETCH``, else estimated from how
-    densely the sketch fills the range of hashes."""
-    top = F.element_at(sketch, SKETCH)
-    return F.when(F.size(sketch) < SKETCH, F.size(sketch)).otherwise(
-        F.greatest((SKETCH - 1) * float(2**31) / (top + 1), F.lit(float(SKETCH)))
+def character_anchors(text: str, run: str) -> Column:
+    """Like ``anchors``, over the characters of column ``text`` other than blanks, in runs of as
+    many characters as column ``run`` says. A text with fewer has one anchor, the whole text."""
+    inner = K - S
+    blanks = WORD.replace("[^", "[")
+    none = F.array().cast("array<struct<place:int,hash:bigint>>")
+
+    def found(characters: Column) -> Column:
+        size = F.size(characters)
+        starts = F.sequence(F.lit(0), F.greatest(size - F.col(run) + inner, F.lit(0)))
+        pieces = F.transform(
+            starts, lambda i: F.xxhash64(F.slice(characters, i + 1, F.col(run) - inner))
+        )
+        chosen = _bound(pieces, lambda p: anchor_places(p))
+        whole = F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(characters).alias("hash")))
+        return F.when(size < F.col(run), whole).otherwise(
+            F.transform(
+                chosen,
+                lambda i: F.struct(
+                    i.alias("place"),
+                    F.xxhash64(F.slice(characters, i + 1, F.col(run))).alias("hash"),
+                ),
+            )
+        )
+
+    solid = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), blanks, "")
+    return F.when(F.length(solid) == 0, none).otherwise(_bound(F.split(solid, ""), found))
+
+
+def _bound(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def marks(found: Column) -> Column:
+    """What two texts that share a passage have in common, wherever it stands: the hash of each
+    anchor, and of each pair of neighbours with the distance between their places."""
+    pairs = F.transform(
+        F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))),
+        lambda b, i: _pair(F.get(found, i), b),
     )
+    return F.array_distinct(F.concat(F.transform(found, lambda a: a["hash"]), pairs))
+
+
+def _pair(a: Column, b: Column) -> Column:
+    return F.xxhash64(a["hash"], b["hash"], b["place"] - a["place"])
 
 
 def likeness(a: str, b: str) -> Column:
-    """Estimated share of the anchors of the text with fewer anchors that the other one has too,
-    0 to 1; 1 if neither has any."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    common = F.size(F.array_intersect(F.array_intersect(union, F.col(a)), F.col(b)))
-    fewer = F.least(_estimated_size(F.col(a)), _estimated_size(F.col(b)))
-    share = common / F.size(union) * _estimated_size(union) / fewer
+    """Share of the marks of the text with fewer marks that the other one has too, 0 to 1; 1 if
+    neither has any."""
+    fewer = F.least(F.size(a), F.size(b))
     return (
-        F.when(F.size(union) == 0, 1.0).when(fewer == 0, 0.0).otherwise(F.least(share, F.lit(1.0)))
+        F.when(F.greatest(F.size(a), F.size(b)) == 0, 1.0)
+        .when(fewer == 0, 0.0)
+        .otherwise(F.size(F.array_intersect(a, b)) / fewer)
+    )
+
+
+def with_marks(df: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """Add, for each text column named in ``texts``, its marks, under the name given there. All
+    texts of a row are read alike, by words or by characters, so their marks can be compared.
+
+    The word anchors of each are added too, as ``<name>_anchors``.
+    """
+    sizes = [F.when(F.length(t) > 0, F.length(t)) for t in texts]
+    shortest = F.coalesce(F.least(*sizes, F.lit(2**31 - 1)), F.lit(0))
+    unbroken = [F.rlike(F.col(t), F.lit(f"{WORD[:-1]}{{{UNBROKEN}}}")) for t in texts]
+    fine = shortest < SHORT
+    for found in unbroken:
+        fine = fine | found
+    run = F.greatest(F.lit(LEAST_RUN), F.least(F.lit(MOST_RUN), F.floor(shortest / 6).cast("int")))
+    df = df.select("*", fine.alias("fine"), run.alias("run"))
+    for text, name in texts.items():
+        df = with_anchors(df, text, f"{name}_anchors")
+    by_characters = [
+        F.when(F.col("fine"), character_anchors(text, "run"))
+        .otherwise(F.col(f"{name}_anchors"))
+        .alias(f"{name}_read")
+        for text, name in texts.items()
+    ]
+    rest = [c for c in df.columns if c not in ("fine", "run")]
+    return df.select(*rest, *by_characters).select(
+        *rest, *[marks(F.col(f"{name}_read")).alias(name) for name in texts.values()]
     )
 
 
@@ -193,18 +261,18 @@ def fingerprint_robustness(docs: DataFrame) -> DataFrame:
         F.substring(F.col("text"), F.lit(1), size - third),
         F.substring(F.col("next_text"), F.lit(1), third),
     )
-    texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    pairs = with_next_document(with_sketch(texts, "text", "sketch")).select(
-        "doc_id", size.cast("bigint").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited")
+    pairs = with_next_document(docs.select("doc_id", "text")).select(
+        "*", edited.alias("edited_text")
     )
-    return with_sketch(pairs, "edited", "edited_sketch").select(
+    texts = {"text": "own", "edited_text": "edited", "next_text": "next"}
+    return with_marks(pairs, texts).select(
         "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint("sketch").alias("fingerprint"),
-        fingerprint("edited_sketch").alias("edited_fingerprint"),
-        likeness("sketch", "edited_sketch").alias("near_edited"),
-        likeness("sketch", "next_sketch").alias("near_next"),
+        size.cast("bigint").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        fingerprint(sketch("own_anchors")).alias("fingerprint"),
+        fingerprint(sketch("edited_anchors")).alias("edited_fingerprint"),
+        likeness("own", "edited").alias("near_edited"),
+        likeness("own", "next").alias("near_next"),
     )
 
 
