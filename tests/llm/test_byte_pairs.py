@@ -65,8 +65,9 @@ def test_ids_equal_the_library_s():
     automaton = Automaton(read_tokenizer())
     library = Tokenizer.from_str(read_tokenizer().decode())
     draw = random.Random(3)
-    signs = ["'s", "'t", " ", "  ", "\n", "\t", "\x1c", "　", "​", "é", "é", "日本", "한",
-             "🎉", "½", "12", "x", "the", "Ing", "!?", "<|endoftext|>", "\U00032400", "\U00010940"]
+    blanks = [" ", "  ", "\n", "\t", "\x1c", "\u3000", "\u200b"]
+    words = ["'s", "'t", "é", "e\u0301", "日本", "한", "½", "12", "x", "the", "Ing", "<|endoftext|>"]
+    signs = [*blanks, *words, "🎉", "!?", "\U00032400", "\U00010940"]
     for _ in range(3000):
         text = "".join(draw.choices(signs, k=draw.randint(0, 12)))
         ids = automaton.encode(text).tolist()
