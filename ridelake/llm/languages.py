@@ -22,11 +22,17 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.shipping import ship_library
 from ridelake.llm.tables import documents
+from ridelake.llm.words import return_memory
 
-DIMENSIONS = 512
+DIMENSIONS = 2048
 SYMBOLS = 64
-#: About so many training documents are bundled, chosen by a hash of their id.
-TRAINING_ROWS = 20_000
+#: About so many training documents of each language are bundled, chosen by a hash of their id.
+TRAINING_ROWS = 5_000
+#: Real texts of so many letters score at least this much, while random letters and scripts that were
+#: not learned stay below it: their cosines scatter around 0 by 1 / sqrt(DIMENSIONS). Shorter texts
+#: have too few letter triples to tell.
+LEAST_SCORE = 0.1
+LEAST_LETTERS = 20
 UNDETERMINED = "und"
 
 
@@ -58,10 +64,10 @@ def profile(text: str | None) -> np.ndarray | None:
     found, counts = np.unique(triples[letters[1:-1] > 0], return_counts=True)
     a, b, c = _letter_vectors()
     total = np.zeros(DIMENSIONS, dtype=np.float32)
-    for at in range(0, len(found), 4096):
-        part = found[at : at + 4096]
+    for at in range(0, len(found), 1024):
+        part = found[at : at + 1024]
         bound = a[part // SYMBOLS**2] * b[part // SYMBOLS % SYMBOLS] * c[part % SYMBOLS]
-        total += counts[at : at + 4096].astype(np.float32) @ bound.astype(np.float32)
+        total += counts[at : at + 1024].astype(np.float32) @ bound.astype(np.float32)
     return total / max(float(np.linalg.norm(total)), 1e-9)
 
 
@@ -102,11 +108,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn_from_sample(labelled: DataFrame, training_rows: int) -> dict[str, np.ndarray]:
-    """Profiles from about ``training_rows`` of the labelled rows, chosen by a hash of their id."""
-    usable = labelled.where("lang is not null")
-    share = min(1.0, training_rows / max(1, usable.count()))
-    drawn = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)), F.lit(0))
-    return learn_profiles(usable.where(drawn < int(share * (1 << 30))))
+    """Profiles from about ``training_rows`` rows of each language, chosen by a hash of their id. A
+    language with fewer rows is learned from all of them."""
+    usable = labelled.where("lang is not null").select("doc_id", "lang", "text")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("rows"))
+    drawn = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)), F.lit(0)) / (1 << 30)
+    return learn_profiles(usable.join(sizes, "lang").where(drawn * F.col("rows") < training_rows))
 
 
 def identify_languages(
@@ -115,7 +122,7 @@ def identify_languages(
     """One row per row of ``docs``: ``doc_id``, ``held_out``, ``lang_pred``, ``score``.
 
     Profiles are learned from ``training`` (default: ``docs``) without its held-out rows; about
-    ``training_rows`` documents are used. ``score`` is the cosine with the predicted language's
+    ``training_rows`` documents of each language are used. ``score`` is the cosine with the predicted language's
     profile, 0 at least. NULL texts, texts without a letter, and any text if there was nothing to
     learn from, are ``und`` with score 0.
     """
@@ -133,6 +140,7 @@ def identify_languages(
                 best.append(UNDETERMINED if near is None else langs[int(near.argmax())])
                 scores.append(0.0 if near is None else float(np.clip(near.max(), 0, 1)))
             yield batch[["doc_id", "held_out"]].assign(lang_pred=best, score=scores)
+        return_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text").mapInPandas(
@@ -140,20 +148,27 @@ def identify_languages(
     )
 
 
-def with_known_language(docs: DataFrame, least_score: float = 0.05) -> DataFrame:
-    """The rows of ``docs`` whose text resembles a known language, with all their columns.
+def with_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text may be in a known language, with all their columns.
 
-    Rejected are texts without a letter and those whose best cosine is under ``least_score``.
+    Rejected are texts without a letter, NULL and empty ones included, and texts of at least
+    ``LEAST_LETTERS`` letters whose best cosine is under ``LEAST_SCORE``. If no row has a language,
+    every text with a letter stays.
     """
     profiles = learn_from_sample(docs, TRAINING_ROWS)
     matrix = np.stack([profiles[x] for x in sorted(profiles)]) if profiles else None
 
+    def is_known(text: str | None) -> bool:
+        vector = profile(text)
+        if vector is None or matrix is None or (matrix @ vector).max() >= LEAST_SCORE:
+            return vector is not None
+        return sum(map(str.isalpha, text)) < LEAST_LETTERS
+
     @F.pandas_udf("boolean")
-    def known(texts: pd.Series) -> pd.Series:
-        vectors = (profile(text) for text in texts)
-        return pd.Series(
-            [v is not None and (matrix is None or (matrix @ v).max() >= least_score) for v in vectors]
-        )
+    def known(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([is_known(text) for text in texts], dtype=bool)
+        return_memory()
 
     return docs.where(known("text"))
 

@@ -196,7 +196,7 @@ def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``digest`` (of the text), ``fingerprint`` (16
-    hexadecimal digits), ``component_id``.
+    hexadecimal digits), ``component_id``, ``component`` (one value for each group).
 
     Documents are linked if their fingerprints differ in at most ``most_bits`` bits;
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document itself included
@@ -226,23 +226,29 @@ def near_duplicates(
     ).select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = staged(
-        grouped.join(smallest, "component").select("fingerprint", "component_id"), "simhash-groups"
+        grouped.join(smallest, "component").select("fingerprint", "component_id", "component"),
+        "simhash-groups",
     )
     return rows.join(named, "fingerprint").select(
         "doc_id",
         "digest",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
+        "component",
     )
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates, the one with the smallest id, with
-    all its columns. Rows without an id stay unless their group has one with an id."""
+    all its columns. If that id stands on several texts of the group, one of them stays. Rows
+    without an id stay unless their group has one with an id."""
     first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return keep_rows(docs, first.select("doc_id", "digest", F.lit(1).alias("copies")))
+    named = first.groupBy("component", "doc_id").agg(F.min("digest").alias("digest"))
+    nameless = first.where("doc_id is null").select("doc_id", "digest")
+    kept = named.where("doc_id is not null").select("doc_id", "digest").union(nameless)
+    return keep_rows(docs, kept.select("doc_id", "digest", F.lit(1).alias("copies")))
 
 
 def near_duplicates_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are near-duplicates of one another?"""
-    return near_duplicates(documents(spark, base_dir)).drop("digest")
+    return near_duplicates(documents(spark, base_dir)).drop("digest", "component")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -31,8 +32,10 @@ from ridelake.llm.words import pieces
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Bytes of remembered words, with their ids, after which a worker starts afresh.
+REMEMBERED_BYTES = 48 << 20
+#: Remembered pairs of pieces, of about 200 bytes each.
+REMEMBERED_PAIRS = 250_000
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 _coders: dict[int, Coder] = {}
 
@@ -50,7 +53,11 @@ class Coder:
         self.rank = {n: vocabulary.get_score(i) for n, i in self.ids.items()}
         if any(MARK in n.lstrip(MARK) for n in self.ids):
             raise ValueError("pieces of this vocabulary go past the end of a word")
-        self.longest = max(map(len, self.ids))
+        sizes: dict[str, set[int]] = {}
+        for name in self.ids:
+            sizes.setdefault(name[-2:], {1}).add(len(name))
+        #: By the last two letters, the lengths of pieces that end so, longest first.
+        self.sizes = {end: sorted(found, reverse=True) for end, found in sizes.items()}
         self.of_byte = {int(names[i][1:-1], 16): i for i in range(size) if is_byte[i]}
         self.unknown = vocabulary.unk_id()
         self.bytes = [
@@ -58,7 +65,8 @@ class Coder:
             for i in range(size)
         ]
         self.fits: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
+        self.remembered = 0
 
     def _merge(self, text: str) -> list[str]:
         """The plain merge procedure, for the short text of two pieces."""
@@ -77,32 +85,40 @@ class Coder:
         """Whether the merge procedure leaves these two pieces side by side."""
         known = self.fits.get((left, right))
         if known is None:
-            known = self.fits[left, right] = self._merge(left + right) == [left, right]
+            joined = left + right
+            known = joined not in self.ids and self._merge(joined) == [left, right]
+            self.fits[left, right] = known
         return known
 
     def learn_words(self, words: set[str]) -> None:
         """Encode the words that are new, in sorted order, each from the prefix it shares with
         the one before."""
-        if len(self.words) > REMEMBERED:
+        if self.remembered > REMEMBERED_BYTES:
             self.words.clear()
-        if len(self.fits) > REMEMBERED:
+            self.remembered = 0
+        if len(self.fits) > REMEMBERED_PAIRS:
             self.fits.clear()
-        before, last = "", []
+        before, last, sizes = "", [], self.sizes
         for word in sorted(words.difference(self.words)):
             shared = len(os.path.commonprefix((before, word))) if before else 0
             del last[shared:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                for size in sizes.get(word[max(0, end - 2) : end], (1,)):
+                    start = end - size
+                    if start < 0:
+                        continue
                     piece = word[start:end]
                     if (piece in self.ids or start == end - 1) and (
                         start == 0 or self._fit(last[start - 1], piece)
                     ):
                         last.append(piece)
                         break
-            self.words[word] = self._ids(word, last)
+            ids = self.words[word] = self._ids(word, last)
+            self.remembered += 150 + len(word) + len(ids)
             before = word
 
-    def _ids(self, word: str, last: list[str]) -> list[int]:
+    def _ids(self, word: str, last: list[str]) -> bytes:
+        """The ids of a whole word as 32-bit integers."""
         found: list[int] = []
         end = len(word)
         while end:
@@ -114,18 +130,13 @@ class Coder:
             else:
                 found.append(known)
             end -= len(piece)
-        return found[::-1]
+        return array("i", reversed(found)).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         marked = [_WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         self.learn_words({word for words in marked for word in words})
-        encoded = []
-        for words in marked:
-            ids: list[int] = []
-            for word in words:
-                ids += self.words[word]
-            encoded.append(np.array(ids, dtype=np.int32))
-        return encoded
+        known = self.words
+        return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in marked]
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join([self.bytes[i] for i in ids]).decode(errors="replace").replace(MARK, " ")

@@ -6,6 +6,8 @@ hashed with a handful of array operations for the whole batch, not one by one.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +24,28 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of about ``PIECE_BYTES`` of ``column``."""
+    """The rows of ``batches`` in pieces of about ``PIECE_BYTES`` of ``column``.
+
+    After the last one the process returns memory that it no longer uses, since Spark keeps it for
+    the tasks of later stages.
+    """
+    try:
+        yield from _pieces(batches, column)
+    finally:
+        _powers.clear()
+        return_memory()
+
+
+def return_memory() -> None:
+    """Give free memory back to the system, where the C library and Arrow would keep it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         ends = offsets[1:]

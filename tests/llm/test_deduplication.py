@@ -144,6 +144,15 @@ def test_linked_fingerprints_form_the_same_groups_as_all_pairs(spark):
     assert len(pairs) == len(set(group)) == len({c for _, c in pairs})
 
 
+def test_near_copies_under_one_id_leave_one(spark):
+    body = " ".join(f"w{i}" for i in range(300))
+    rows = [(1, body), (1, body + " end"), (2, "other words entirely here"), (2, body + " fin")]
+    rows += [(3, "unrelated text of its own kind"), (None, "no id on this one at all")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted((r.doc_id or 0, r.text[:5]) for r in simhash.without_near_duplicates(docs).collect())
+    assert [i for i, _ in kept] == [0, 1, 2, 3]
+
+
 def test_chains_are_one_component(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(links).collect()
