@@ -113,7 +113,9 @@ def learn_from_sample(labelled: DataFrame, training_rows: int) -> dict[str, np.n
     usable = labelled.where("lang is not null").select("doc_id", "lang", "text")
     sizes = usable.groupBy("lang").agg(F.count("*").alias("rows"))
     drawn = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)), F.lit(0)) / (1 << 30)
-    return learn_profiles(usable.join(sizes, "lang").where(drawn * F.col("rows") < training_rows))
+    # One short row for each language; the driver holds a whole profile of each anyway.
+    sized = usable.join(F.broadcast(sizes), "lang")
+    return learn_profiles(sized.where(drawn * F.col("rows") < training_rows))
 
 
 def identify_languages(
