@@ -44,14 +44,13 @@ class FirstArrivalSink:
 def run_ride_dedup(
     spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_dir: str
 ) -> None:
-    query = (
+    writer = (
         ride_file_stream(spark, landing_dir)
         .writeStream.foreachBatch(FirstArrivalSink(raw_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
-    run_until_caught_up(query)
+    run_until_caught_up(spark, writer)
 
 
 def emitted_rides(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -23,15 +23,14 @@ def ingest_landed_files(
     schema: StructType = RIDE_FEED_SCHEMA,
 ) -> None:
     """Take every file now in ``landing_dir`` that was not taken before into ``raw_dir``."""
-    query = (
+    writer = (
         csv_file_stream(spark, landing_dir, schema)
         .writeStream.format("parquet")
         .option("path", raw_dir)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
-    run_until_caught_up(query)
+    run_until_caught_up(spark, writer)
 
 
 def read_raw_zone(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -128,14 +128,13 @@ def run_hourly_counts(
 ) -> HourlyCountsSink:
     """Process every landed file not yet taken; returns the sink that names the outputs."""
     sink = HourlyCountsSink(out_dir, delay_hours)
-    query = (
+    writer = (
         ride_file_stream(spark, landing_dir)
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
-    run_until_caught_up(query)
+    run_until_caught_up(spark, writer)
     return sink
 
 

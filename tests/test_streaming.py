@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.plans import pipeline, quality
-from ridelake.schemas import RIDE_FEED_COLUMNS, RIDE_FEED_SCHEMA
+from ridelake.schemas import ALT_RIDE_SCHEMA, RIDE_FEED_COLUMNS, RIDE_FEED_SCHEMA
 from ridelake.sources import csv_sink_append, feeds
-from ridelake.streaming import dedup, ingest, merge, totals, watermark
+from ridelake.streaming import dedup, ingest, matching, merge, totals, watermark
 
 
 def _ride(rid, pickup, src, landed, fare=1.0, driver="driver_id1000001", dur=60):
@@ -50,6 +50,44 @@ def test_ingest_rejects_swapped_columns(spark, tmp_path):
         assert spark.read.schema(RIDE_FEED_SCHEMA).parquet(raw).count() == 0
 
 
+def test_ingest_rejects_a_header_in_capitals(spark, tmp_path):
+    land, raw, ck = (str(tmp_path / x) for x in ("land", "raw", "ck"))
+    rows = [_ride("id1", "2025-01-01 10:00:00", "f1", "2025-01-02 02:00:00")]
+    df = spark.createDataFrame(rows, RIDE_FEED_SCHEMA)
+    csv_sink_append(df.toDF(*(c.upper() for c in df.columns)), land)
+    with pytest.raises(Exception):
+        ingest.ingest_landed_files(spark, land, raw, ck)
+    if (tmp_path / "raw").exists():
+        assert spark.read.schema(RIDE_FEED_SCHEMA).parquet(raw).count() == 0
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_writers_match_whichever_sends_first(spark, tmp_path):
+    # Made-up rides of both writers; the second one writes times as text and puts keys first.
+    land, alt, out, ck = (str(tmp_path / x) for x in ("land", "alt", "out", "ck"))
+
+    def alt_rows(*rides):
+        rows = [
+            (r[0], r[12], r[11], r[1], str(r[2]), str(r[3]), *r[4:11], r[13]) for r in rides
+        ]
+        csv_sink_append(spark.createDataFrame(rows, ALT_RIDE_SCHEMA), alt)
+
+    one = _ride("id1", "2025-01-01 10:00:00", "f1", "2025-01-02 02:00:00")
+    two = _ride("id2", "2025-01-01 11:00:00", "f2", "2025-01-09 02:00:00", fare=2.0)
+    _land(spark, land, [one, one])
+    alt_rows(_ride("id2", "2025-01-01 11:00:00", "", "2025-01-02 02:00:00", fare=3.0))
+    matching.run_writer_match(spark, land, alt, out, ck, 2)
+    assert matching.matched_rides(spark, out).isEmpty()
+    _land(spark, land, [two])
+    alt_rows(one, one)
+    for _ in range(2):
+        matching.run_writer_match(spark, land, alt, out, ck, 2)
+    got = matching.matched_rides(spark, out).collect()
+    assert sorted((r.id, r.main_fare, r.alt_fare, r.differing) for r in got) == [
+        ("id1", 1.0, 1.0, []), ("id2", 2.0, 3.0, ["fare"])
+    ]
+
+
 def test_watermark_quarantines_rows_behind_earlier_files(spark, tmp_path):
     land, out, ck = (str(tmp_path / x) for x in ("land", "out", "ck"))
     _land(spark, land, [
