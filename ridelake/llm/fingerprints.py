@@ -1,281 +1,98 @@
 """Document fingerprints from closed syncmers.
 
-A text is read as runs of ``K`` consecutive words. Each run is chosen or not by its own words
-alone: it is an anchor when the smallest hash among the ``S``-word pieces inside it belongs to its
-first or its last piece. The same passage therefore has the same anchors in every document,
-whatever surrounds it, and an edit only moves the anchors it touches.
+A text is read in units of up to ``UNIT_CHARACTERS`` plain letters and digits, or one character of any
+other kind, so that short texts and texts without blanks have units too. Each run of ``K`` consecutive
+units is chosen or not by its own units alone: it is an anchor when the smallest hash among them belongs
+to its first or its last one. The same passage therefore has the same anchors in every document, whatever
+surrounds it, and an edit only moves the anchors it touches.
 
-Two texts are compared by all their anchors and by the distance from each anchor to the next one, so
-a passage counts wherever it stands, and a short text inside a very long one is found whole. Words
-are too coarse for short texts and for long stretches without a blank (Chinese, Japanese, encoded
-data); if either text of a pair is such a text, both are read character by character.
-Edits are hard to see in a text of up to 7 characters, which has only a few runs or none.
-
-A fingerprint is a compact extra to store with a document: the ``SKETCH`` smallest hashes of its
-word anchors.
+A fingerprint lists all anchors of a text in order. Each is a mark of 8 hexadecimal digits: 7 of the
+anchor's hash and one for the distance to the next anchor, so that a mark says what stands there and where
+its neighbour is. Two texts are compared by their fingerprints alone, and a passage counts wherever it
+stands: a short text inside a very long one is found whole.
 
 Only DataFrame functions run here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.tables import WORD, documents
-
-K = 5
-S = 2
-SKETCH = 64
-
-#: Texts with fewer characters, or with so long a stretch without a blank, are read by characters.
-SHORT = 200
-UNBROKEN = 48
-#: Runs have a sixth of the characters of the shortest text, within these bounds.
-LEAST_RUN = 4
-MOST_RUN = 12
+from ridelake.llm.tables import WORD
 
+K = 6
+UNIT_CHARACTERS = 4
+UNIT = f"[A-Za-z0-9]{{1,{UNIT_CHARACTERS}}}|{WORD[:-1]}"
+#: Longer distances between anchors count as this one. The last anchor of a text has distance 0.
+MOST_APART = 15
 
-def word_hashes(text: Column) -> Column:
-    """The 64-bit hash of every word of ``text``, in order."""
-    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
-
-
-def piece_hashes(words: Column, s: int = S) -> Column:
-    """The hash of every run of ``s`` consecutive words (``words``: their hashes)."""
-    return F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - s + 1, F.lit(0))),
-        lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in range(1, s)]),
-    )
 
+def _is_anchor(i: Column) -> Column:
+    """Whether the run at ``i`` of the column ``units`` (hashes) is a closed syncmer."""
+    ends = F.least(F.get("units", i), F.get("units", i + K - 1))
+    return ends <= F.least(*[F.get("units", i + j) for j in range(1, K - 1)])
 
-def anchor_places(pieces: Column, k: int = K, s: int = S) -> Column:
-    """Where the closed syncmers start (``pieces``: the piece hashes), in text order."""
-    inner = k - s
-    last = F.size(pieces) - inner - 1
 
-    def closed(i: Column) -> Column:
-        ends = F.least(F.get(pieces, i), F.get(pieces, i + inner))
-        return ends <= F.least(*[F.get(pieces, i + j) for j in range(1, inner)])
+def _mark(value: Column, apart: Column) -> Column:
+    """28 bits of the hash and 4 of the distance, in one whole number."""
+    high = F.shiftleft(F.shiftrightunsigned(value, 36), 4)
+    return high.bitwiseOR(apart)
 
-    return F.when(last >= 0, F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), closed))
 
+def with_marks(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the marks of column ``text`` in order, as whole numbers.
 
-def anchors(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
-    """``doc_id`` and ``anchors`` (array of ``place``, the index of the first word, and ``hash``).
-
-    Texts of 1 to ``k - 1`` words have one anchor, the whole text; those without words, none.
+    A text without an anchor has one mark, of all its units; one without units has none.
     """
-    return with_anchors(docs.select("doc_id", "text"), "text", "anchors", k, s).drop("text")
-
-
-def _anchors(k: int) -> Column:
-    """From the columns ``words`` and ``places``."""
-
-    def anchor(i: Column) -> Column:
-        value = F.xxhash64(*[F.get("words", i + j) for j in range(k)])
-        return F.struct(i.alias("place"), value.alias("hash"))
-
-    whole = F.array(F.struct(F.lit(0).alias("place"), F.xxhash64("words").alias("hash")))
-    return (
-        F.when(F.size("words") == 0, F.slice(whole, 1, 0))
-        .when(F.coalesce(F.size("places"), F.lit(0)) <= 0, whole)
-        .otherwise(F.transform("places", anchor))
-    )
+    read = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(UNIT), F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("units") - K, F.lit(0)))
+    found = F.when(F.size("units") >= K, F.filter(starts, _is_anchor))
 
+    def mark(i: Column, n: Column) -> Column:
+        apart = F.least(F.get("places", n + 1) - i, F.lit(MOST_APART))
+        apart = F.when(n + 1 < F.size("places"), apart).otherwise(0)
+        return _mark(F.xxhash64(*[F.get("units", i + j) for j in range(K)]), apart.cast("bigint"))
 
-def with_anchors(df: DataFrame, text: str, out: str, k: int = K, s: int = S) -> DataFrame:
-    """Add ``out``: the anchors of column ``text``, as in ``anchors``."""
+    whole = F.array(_mark(F.xxhash64("units"), F.lit(0).cast("bigint")))
     return (
-        df.select("*", word_hashes(F.coalesce(F.col(text), F.lit(""))).alias("words"))
-        .select("*", piece_hashes(F.col("words"), s).alias("pieces"))
-        .select("*", anchor_places(F.col("pieces"), k, s).alias("places"))
-        .select(*df.columns, _anchors(k).alias(out))
-    )
-
-
-def sketch(found: str) -> Column:
-    """The smallest ``SKETCH`` distinct hashes of the anchors, cut to 31 bits and sorted."""
-    hashes = F.transform(found, lambda a: F.shiftrightunsigned(a["hash"], 33).cast("int"))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
-
-
-def fingerprint(sketch: Column) -> Column:
-    """The sketch as text: 8 hexadecimal digits for each hash."""
-    return F.array_join(F.transform(sketch, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
-
-
-def character_anchors(text: str, run: str) -> Column:
-    """Like ``anchors``, over the characters of column ``text`` other than blanks, in runs of as
-    many characters as column ``run`` says. A text with fewer has one anchor, the whole text."""
-    inner = K - S
-    blanks = WORD.replace("[^", "[")
-    none = F.array().cast("array<struct<place:int,hash:bigint>>")
-
-    def found(characters: Column) -> Column:
-        size = F.size(characters)
-        starts = F.sequence(F.lit(0), F.greatest(size - F.col(run) + inner, F.lit(0)))
-        pieces = F.transform(
-            starts, lambda i: F.xxhash64(F.slice(characters, i + 1, F.col(run) - inner))
-        )
-        chosen = _bound(pieces, lambda p: anchor_places(p))
-        whole = F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(characters).alias("hash")))
-        return F.when(size < F.col(run), whole).otherwise(
-            F.transform(
-                chosen,
-                lambda i: F.struct(
-                    i.alias("place"),
-                    F.xxhash64(F.slice(characters, i + 1, F.col(run))).alias("hash"),
-                ),
-            )
+        df.select("*", F.transform(read, lambda unit: F.xxhash64(unit)).alias("units"))
+        .select("*", found.alias("places"))
+        .select(
+            *df.columns,
+            F.when(F.size("units") == 0, F.slice(whole, 1, 0))
+            .when(F.coalesce(F.size("places"), F.lit(0)) <= 0, whole)
+            .otherwise(F.transform("places", mark))
+            .alias(out),
         )
-
-    solid = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), blanks, "")
-    return F.when(F.length(solid) == 0, none).otherwise(_bound(F.split(solid, ""), found))
-
-
-def _bound(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)``, with ``value`` computed once however often ``then`` uses it."""
-    return F.get(F.transform(F.array(value), then), F.lit(0))
+    )
 
 
-def marks(found: Column) -> Column:
-    """What two texts that share a passage have in common, wherever it stands: the hash of each
-    anchor, and of each pair of neighbours with the distance between their places."""
-    pairs = F.transform(
-        F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))),
-        lambda b, i: _pair(F.get(found, i), b),
-    )
-    return F.array_distinct(F.concat(F.transform(found, lambda a: a["hash"]), pairs))
+def fingerprint(marks: str) -> Column:
+    """The marks as text, 8 hexadecimal digits each."""
+    return F.lower(F.array_join(F.transform(marks, lambda m: F.lpad(F.hex(m), 8, "0")), ""))
 
 
-def _pair(a: Column, b: Column) -> Column:
-    return F.xxhash64(a["hash"], b["hash"], b["place"] - a["place"])
+def marks_of(fingerprint: str) -> Column:
+    """The marks of a stored fingerprint."""
+    digits = F.regexp_extract_all(fingerprint, F.lit("[0-9a-f]{8}"), F.lit(0))
+    return F.transform(digits, lambda d: F.conv(d, 16, 10).cast("bigint"))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of the marks of the text with fewer marks that the other one has too, 0 to 1; 1 if
-    neither has any."""
-    fewer = F.least(F.size(a), F.size(b))
+    """Share of the distinct marks of the text with fewer of them that the other one has too, 0 to 1;
+    1 if neither has any. ``a`` and ``b`` are columns of marks."""
+    sizes = [F.size(F.array_distinct(marks)) for marks in (a, b)]
+    fewer = F.least(*sizes)
     return (
-        F.when(F.greatest(F.size(a), F.size(b)) == 0, 1.0)
+        F.when(F.greatest(*sizes) == 0, 1.0)
         .when(fewer == 0, 0.0)
         .otherwise(F.size(F.array_intersect(a, b)) / fewer)
     )
 
 
-def with_marks(df: DataFrame, texts: dict[str, str]) -> DataFrame:
-    """Add, for each text column named in ``texts``, its marks, under the name given there. All
-    texts of a row are read alike, by words or by characters, so their marks can be compared.
-
-    The word anchors of each are added too, as ``<name>_anchors``.
-    """
-    sizes = [F.when(F.length(t) > 0, F.length(t)) for t in texts]
-    shortest = F.coalesce(F.least(*sizes, F.lit(2**31 - 1)), F.lit(0))
-    unbroken = [F.rlike(F.col(t), F.lit(f"{WORD[:-1]}{{{UNBROKEN}}}")) for t in texts]
-    fine = shortest < SHORT
-    for found in unbroken:
-        fine = fine | found
-    run = F.greatest(F.lit(LEAST_RUN), F.least(F.lit(MOST_RUN), F.floor(shortest / 6).cast("int")))
-    df = df.select("*", fine.alias("fine"), run.alias("run"))
-    for text, name in texts.items():
-        df = with_anchors(df, text, f"{name}_anchors")
-    by_characters = [
-        F.when(F.col("fine"), character_anchors(text, "run"))
-        .otherwise(F.col(f"{name}_anchors"))
-        .alias(f"{name}_read")
-        for text, name in texts.items()
-    ]
-    rest = [c for c in df.columns if c not in ("fine", "run")]
-    return df.select(*rest, *by_characters).select(
-        *rest, *[marks(F.col(f"{name}_read")).alias(name) for name in texts.values()]
-    )
-
-
-def with_next_document(docs: DataFrame, ranges: int | None = None) -> DataFrame:
-    """Each document with the columns of the next one, named ``next_...``, by descending
-    ``doc_id`` (NULL ids last); the last is followed by the first.
-
-    Documents are cut into ranges of ids whose upper ends are ids of the table. The document at
-    the upper end of a range also visits the range above it, where it follows the lowest one, so
-    every neighbour is found inside a range and no task sees more than one range.
-    """
-    spark = docs.sparkSession
-    carried = [c for c in docs.columns if c not in ("doc_id", "text")]
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.coalesce(F.col("doc_id"), F.lit(-(2**63))).cast("bigint")
-    shares = [(i + 1) / ranges for i in range(ranges)]
-    ends = docs.select(key.alias("key")).agg(
-        F.percentile_approx("key", shares, 10_000), F.max("key")
-    )
-    found, highest = ends.first()
-    upper = sorted({*(found or []), *([] if highest is None else [highest])})
-    bounds = F.array(*[F.lit(x).cast("bigint") for x in upper]).cast("array<bigint>")
-    own = F.size(F.filter(bounds, lambda b: b < F.col("key")))
-    visits = F.when(F.array_contains(bounds, F.col("key")), (own + 1) % max(len(upper), 1))
-    placed = docs.select(
-        "doc_id",
-        F.coalesce(F.col("text"), F.lit("")).alias("text"),
-        *carried,
-        key.alias("key"),
-    ).select(
-        "*",
-        F.explode(
-            F.filter(
-                F.array(
-                    F.struct(own.alias("range"), F.lit(False).alias("visits")),
-                    F.struct(visits.alias("range"), F.lit(True).alias("visits")),
-                ),
-                lambda x: x["range"].isNotNull(),
-            )
-        ).alias("at"),
-    )
-    in_order = Window.partitionBy("range").orderBy("visits", F.desc("key"), "text")
-    return (
-        placed.select("doc_id", "text", *carried, "key", "at.range", "at.visits")
-        .select(
-            "doc_id",
-            "text",
-            *carried,
-            "visits",
-            *[F.lead(c).over(in_order).alias(f"next_{c}") for c in ("text", *carried)],
-        )
-        .where(~F.col("visits"))
-        .drop("visits")
-    )
-
-
-def fingerprint_robustness(docs: DataFrame) -> DataFrame:
-    """Fingerprint every document and an edited copy of it, and compare.
-
-    The edited text has its last third replaced by the beginning of the next document. One row per
-    row of ``docs``: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint``, ``near_edited``, ``near_next``. A text without words has an empty
-    fingerprint, like only to other empty ones.
-    """
-    size = F.length("text")
-    third = F.floor(size / 3).cast("int")
-    edited = F.concat(
-        F.substring(F.col("text"), F.lit(1), size - third),
-        F.substring(F.col("next_text"), F.lit(1), third),
-    )
-    pairs = with_next_document(docs.select("doc_id", "text")).select(
-        "*", edited.alias("edited_text")
-    )
-    texts = {"text": "own", "edited_text": "edited", "next_text": "next"}
-    return with_marks(pairs, texts).select(
-        "doc_id",
-        size.cast("bigint").alias("n_chars"),
-        F.sha2("edited_text", 256).alias("edited_sha256"),
-        fingerprint(sketch("own_anchors")).alias("fingerprint"),
-        fingerprint(sketch("edited_anchors")).alias("edited_fingerprint"),
-        likeness("own", "edited").alias("near_edited"),
-        likeness("own", "next").alias("near_next"),
-    )
-
-
-def fingerprints_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How well do fingerprints recognise an edited document, and tell apart unrelated ones?"""
-    return fingerprint_robustness(documents(spark, base_dir))
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id`` and ``fingerprint``. NULL texts count as empty, and
+    texts without a character other than blanks have an empty fingerprint."""
+    marked = with_marks(docs.select("doc_id", "text"), "text", "marks")
+    return marked.select("doc_id", fingerprint("marks").alias("fingerprint"))
