@@ -14,6 +14,8 @@ Only DataFrame functions run here.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,33 +35,41 @@ ACCOUNT = f"(?i)\\b(?:user(?:_?name)?|login|account|client_id){ASSIGNED}[A-Za-z0
 ENDPOINT = r"(?i)\b(?:[a-z][a-z0-9+]*://|(?:host|endpoint|server)[\"']?\x20*[:=]\x20*)[^\s\"'<>]+"
 LEAST_WEAK_VALUE = 6
 SCOPE_CHARS = 200
+#: Matches whose positions are added up together.
+BLOCK = 256
 
 #: Kinds in the order in which spans with equal starts are listed.
 KINDS = ("assign", "access", "hex", "password", "key")
 
 
+def _bound(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def _found(text: Column, pattern: str, group: int | None = None) -> Column:
     """Spans of all leftmost, non-overlapping matches: ``start``, ``end`` and, with ``group``, the
     ``size`` of that group. Positions are code points, ends exclusive.
 
     Splitting at the pattern gives the gaps between matches; their lengths and those of the
-    matches add up to the positions.
+    matches add up to the positions. They are added up in blocks, since a list that grows by one
+    element is copied each time.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     sizes = (
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group is not None else matches
     )
     steps = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"), matches.alias("match"), sizes.alias("value")
+        F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap)).alias("gap"),
+        F.transform(matches, lambda match: F.length(match)).alias("match"),
+        F.transform(sizes, lambda value: F.length(value)).alias("value"),
     )
     none = F.array().cast("array<struct<start:int,end:int,size:int>>")
 
     def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.length(x["match"])
-        span = F.struct(
-            start.alias("start"), end.alias("end"), F.length(x["value"]).alias("size")
-        )
+        start = state["at"] + x["gap"]
+        end = start + x["match"]
+        span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("size"))
         return F.struct(
             F.coalesce(end, start).alias("at"),
             F.when(x["match"].isNull(), state["spans"])
@@ -67,8 +77,35 @@ def _found(text: Column, pattern: str, group: int | None = None) -> Column:
             .alias("spans"),
         )
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    spans = F.aggregate(steps, start, step, lambda state: state["spans"])
+    def in_blocks(steps: Column) -> Column:
+        most = F.floor(F.greatest(F.size(steps) - 1, F.lit(0)) / BLOCK).cast("int")
+        return F.transform(
+            F.sequence(F.lit(0), most), lambda b: F.slice(steps, b * BLOCK + 1, F.lit(BLOCK))
+        )
+
+    def positions(blocks: Column) -> Column:
+        def length(total: Column, x: Column) -> Column:
+            return total + x["gap"] + F.coalesce(x["match"], F.lit(0))
+
+        lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), length))
+        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        starts = F.aggregate(
+            lengths,
+            first,
+            lambda state, n: F.struct(
+                (state["at"] + n).alias("at"),
+                F.array_append(state["starts"], state["at"]).alias("starts"),
+            ),
+            lambda state: state["starts"],
+        )
+
+        def spans(block: Column, start: Column) -> Column:
+            begin = F.struct(start.alias("at"), none.alias("spans"))
+            return F.aggregate(block, begin, step, lambda state: state["spans"])
+
+        return F.flatten(F.zip_with(blocks, starts, spans))
+
+    spans = _bound(_bound(steps, in_blocks), positions)
     return F.when(F.rlike(text, F.lit(pattern)), spans).otherwise(none)
 
 

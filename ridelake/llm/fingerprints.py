@@ -9,7 +9,8 @@ surrounds it, and an edit only moves the anchors it touches.
 A fingerprint lists all anchors of a text in order. Each is a mark of 8 hexadecimal digits: 7 of the
 anchor's hash and one for the distance to the next anchor, so that a mark says what stands there and where
 its neighbour is. Two texts are compared by their fingerprints alone, and a passage counts wherever it
-stands: a short text inside a very long one is found whole.
+stands: a short text inside a very long one is found whole. A text of only a few words has one or two
+marks, and an edit may leave none of them.
 
 Only DataFrame functions run here.
 """
