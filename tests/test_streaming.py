@@ -166,6 +166,22 @@ def test_driver_totals_and_file_quality_accumulate(spark, tmp_path):
     assert q == {"f1": (2, 1, 0, 0, False), "f2": (2, 0, 1, 1, False)}
 
 
+def test_driver_totals_change_once_per_file(spark, tmp_path):
+    land, out, ck = (str(tmp_path / x) for x in ("land", "out", "ck"))
+    for wave in (["f2", "f1", "f1"], ["f4", "f3"]):
+        _land(spark, land, [
+            _ride(f"id{f}", "2025-01-01 10:00:00", f, f"2025-01-0{f[1]} 12:00:00", fare=float(f[1]))
+            for f in wave
+        ])
+        for _ in range(2):
+            totals.run_driver_totals(spark, land, out, ck)
+    got = totals.driver_total_updates(spark, out).collect()
+    assert sorted((r.src_file, r.ride_count, r.total_fare) for r in got) == [
+        ("f1", 2, 2.0), ("f2", 3, 4.0), ("f3", 4, 7.0), ("f4", 5, 11.0)
+    ]
+    assert [r.total_fare for r in totals.current_driver_totals(spark, out).collect()] == [11.0]
+
+
 def test_daily_refresh_is_rerun_safe_and_rejection_keeps_tables(spark, tmp_path):
     # Small made-up feeds for the test: clean ones publish, a dirty one is rejected.
     trips = spark.createDataFrame(
