@@ -2,6 +2,7 @@
 
     spark-submit --py-files ridelake.zip ridelake/cli.py driver_performance /data/in /data/out
     python -m ridelake --list
+    python -m ridelake landed_warehouse_build /data/in /data/out --zone-dir /zones --database rides
     python -m ridelake ride_ingest /landing/ride_data /raw/ride_data --checkpoint /chk/ingest
 
 Every ``*_job(spark, base_dir)`` function of ``ridelake.plans`` is a job, named without the
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 
@@ -57,13 +59,21 @@ def describe(job_fn: Callable) -> str:
     return ""
 
 
-def run(job: str, base_dir: str, out_dir: str, spark: SparkSession | None = None) -> None:
-    """Run ``job`` over the tables in ``base_dir`` and replace ``out_dir`` with its result."""
+def run(
+    job: str, base_dir: str, out_dir: str, spark: SparkSession | None = None, **parameters
+) -> None:
+    """Run ``job`` over the tables in ``base_dir`` and replace ``out_dir`` with its result.
+
+    ``parameters`` go to the job; those that it does not take are an error.
+    """
     jobs = available_jobs()
     if job not in jobs:
         raise SystemExit(f"unknown job {job!r}; --list shows the jobs")
+    unknown = parameters.keys() - inspect.signature(jobs[job]).parameters.keys()
+    if unknown:
+        raise SystemExit(f"{job} takes no {', '.join(sorted(unknown))}")
     session = spark or SparkSession.builder.appName(f"ridelake-{job}").getOrCreate()
-    jobs[job](session, base_dir).write.mode("overwrite").parquet(out_dir)
+    jobs[job](session, base_dir, **parameters).write.mode("overwrite").parquet(out_dir)
 
 
 def run_stream(
@@ -81,6 +91,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("base_dir", nargs="?", help="folder holding <table>.parquet inputs, or landed files")
     parser.add_argument("out_dir", nargs="?", help="folder to replace with the result")
     parser.add_argument("--checkpoint", help="progress folder of a stream")
+    parser.add_argument("--zone-dir", help="folder for a publishing job's zones and warehouse files")
+    parser.add_argument("--database", help="warehouse database that a publishing job replaces")
+    parser.add_argument("--seed", type=int, help="seed of a job that draws at random")
     args = parser.parse_args(argv)
     if args.list:
         jobs = available_jobs()
@@ -95,7 +108,9 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("a stream needs --checkpoint")
         run_stream(args.job, args.base_dir, args.out_dir, args.checkpoint)
         return
-    run(args.job, args.base_dir, args.out_dir)
+    given = {name: getattr(args, name) for name in ("zone_dir", "database", "seed")}
+    parameters = {name: value for name, value in given.items() if value is not None}
+    run(args.job, args.base_dir, args.out_dir, **parameters)
 
 
 if __name__ == "__main__":

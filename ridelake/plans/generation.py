@@ -143,15 +143,19 @@ def land_table(df: DataFrame, path: str, schema) -> DataFrame:
     return csv_scan_schema(df.sparkSession, path, schema)
 
 
-def generate_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = f"{new_run_dir(spark, 'landing')}/customer_data"
-    df = generate_customers(spark, feeds.customer_feed(spark, base_dir))
+def generate_customers_job(
+    spark: SparkSession, base_dir: str, zone_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    path = f"{zone_dir or new_run_dir(spark, 'landing')}/customer_data"
+    df = generate_customers(spark, feeds.customer_feed(spark, base_dir), seed=seed)
     return land_table(df, path, CUSTOMER_SCHEMA)
 
 
-def generate_drivers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = f"{new_run_dir(spark, 'landing')}/driver_data"
-    df = generate_drivers(spark, feeds.driver_feed(spark, base_dir))
+def generate_drivers_job(
+    spark: SparkSession, base_dir: str, zone_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    path = f"{zone_dir or new_run_dir(spark, 'landing')}/driver_data"
+    df = generate_drivers(spark, feeds.driver_feed(spark, base_dir), seed=seed)
     return land_table(df, path, DRIVER_SCHEMA)
 
 
@@ -336,21 +340,27 @@ def build_rides(
     raise ValueError(f"unknown ride layout {layout!r}")
 
 
-def enrich_trips_uniform_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = f"{new_run_dir(spark, 'landing')}/ride_data"
+def enrich_trips_uniform_job(
+    spark: SparkSession, base_dir: str, zone_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    path = f"{zone_dir or new_run_dir(spark, 'landing')}/ride_data"
     rides = enrich_trips_uniform(
         feeds.trip_train(spark, base_dir),
         feeds.driver_feed(spark, base_dir),
         feeds.customer_feed(spark, base_dir),
+        seed,
     )
     return land_table(rides, path, RIDE_SCHEMA)
 
 
-def enrich_trips_weighted_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = f"{new_run_dir(spark, 'landing')}/ride_data_alt"
+def enrich_trips_weighted_job(
+    spark: SparkSession, base_dir: str, zone_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    path = f"{zone_dir or new_run_dir(spark, 'landing')}/ride_data_alt"
     rides = enrich_trips_weighted(
         feeds.trip_train(spark, base_dir),
         feeds.driver_feed(spark, base_dir),
         feeds.customer_feed(spark, base_dir),
+        seed,
     )
     return land_table(rides, path, ALT_RIDE_TYPED_SCHEMA)

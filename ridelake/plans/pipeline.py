@@ -116,13 +116,23 @@ def daily_warehouse_refresh(
     )
 
 
-def daily_warehouse_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The daily run over raw trips, in the folder ``daily`` and the database ``ridelake_daily``."""
+def daily_warehouse_refresh_job(
+    spark: SparkSession,
+    base_dir: str,
+    zone_dir: str | None = None,
+    database: str = "ridelake_daily",
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The daily run over raw trips, published to the warehouse database.
+
+    The zone folder is ``daily`` under the session's work folder if none is given.
+    """
     return daily_warehouse_refresh(
         spark,
         feeds.trip_train(spark, base_dir),
         feeds.driver_feed(spark, base_dir),
         feeds.customer_feed(spark, base_dir),
-        f"{work_root(spark)}/daily",
-        "ridelake_daily",
+        zone_dir or f"{work_root(spark)}/daily",
+        database,
+        seed,
     )

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ridelake.plans.cleaning import clean_customers, clean_drivers, clean_rides
 from ridelake.plans.quality import gate_reports, verdict
-from ridelake.session import new_database_name, new_run_dir
+from ridelake.session import new_database_name, new_run_dir, work_root
 from ridelake.sources import feeds
 
 WAREHOUSE_TABLES = ("customer", "driver", "ride")
@@ -115,9 +115,17 @@ def gated_publish(
     # The three tables are independent: stage them, and later load them, by concurrent jobs.
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
         staged = dict(zip(tables, pool.map(stage, tables.items())))
+    return publish_staged(spark, staged, db, location, f"{staging_dir}/report")
+
+
+def publish_staged(
+    spark: SparkSession, staged: dict[str, DataFrame], db: str, location: str, report_dir: str
+) -> DataFrame:
+    """``gated_publish`` for clean tables that are already written; the per-check report goes to
+    ``report_dir``."""
     reports = gate_reports(staged)
-    reports.write.mode("overwrite").parquet(f"{staging_dir}/report")
-    passed = verdict(spark.read.parquet(f"{staging_dir}/report")).first()["passed"]
+    reports.write.mode("overwrite").parquet(report_dir)
+    passed = verdict(spark.read.parquet(report_dir)).first()["passed"]
     counts = {}
     if passed:
         create_warehouse_tables(spark, db, location, {n: d.schema for n, d in staged.items()})
@@ -125,21 +133,27 @@ def gated_publish(
             counts = dict(zip(staged, pool.map(lambda d: d.count(), staged.values())))
             list(pool.map(lambda kv: overwrite_load(kv[1], f"`{db}`.`{kv[0]}`"), staged.items()))
     status = "published" if passed else "rejected"
-    rows = [(name, status, counts.get(name, 0)) for name in tables]
+    rows = [(name, status, counts.get(name, 0)) for name in staged]
     return spark.createDataFrame(
         rows, "table_name string, status string, rows_published bigint"
     )
 
 
-def gated_warehouse_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the clean tables to a new warehouse database only if the gate passes."""
-    run = new_run_dir(spark, "publish")
+def gated_warehouse_publish_job(
+    spark: SparkSession, base_dir: str, zone_dir: str | None = None, database: str = "ridelake_feeds"
+) -> DataFrame:
+    """Publish the clean tables to the warehouse database only if the gate passes.
+
+    A later run with the same names replaces the tables' rows. The zone folder is ``feeds`` under the
+    session's work folder if none is given.
+    """
+    zone = zone_dir or f"{work_root(spark)}/feeds"
     tables = {
         "customer": clean_customers(feeds.customer_feed(spark, base_dir)),
         "driver": clean_drivers(feeds.driver_feed(spark, base_dir)),
         "ride": clean_rides(feeds.ride_feed(spark, base_dir)),
     }
-    return gated_publish(spark, tables, new_database_name(), f"{run}/warehouse", f"{run}/staging")
+    return gated_publish(spark, tables, database, f"{zone}/warehouse", f"{zone}/staging")
 
 
 def publish_by_pickup_date(rides: DataFrame, path: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ridelake import cli
 from ridelake.plans.dimensions import driver_dimension
 from ridelake.schemas import RIDE_FEED_COLUMNS
@@ -20,6 +22,18 @@ def test_run_writes_the_result(spark, sf0001, tmp_path):
     assert spark.read.parquet(out).count() == driver_dimension(spark, sf0001).count()
 
 
+def test_parameters_reach_the_job(spark, sf0001, tmp_path):
+    zone = str(tmp_path / "zone")
+    runs = []
+    for seed in (1, 2, 1):
+        out = str(tmp_path / f"drivers-{len(runs)}")
+        cli.run("generate_drivers", sf0001, out, spark, zone_dir=zone, seed=seed)
+        runs.append(sorted(map(str, spark.read.parquet(out).collect())))
+    assert runs[0] == runs[2] != runs[1]
+    with pytest.raises(SystemExit, match="takes no seed"):
+        cli.run("driver_performance", sf0001, zone, spark, seed=1)
+
+
 def test_list_describes_jobs(capsys):
     cli.main(["--list"])
     out = capsys.readouterr().out
