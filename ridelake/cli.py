@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 import ridelake.plans
-from ridelake.streaming import dedup, ingest, merge, totals, watermark
+from ridelake.streaming import dedup, idle, ingest, merge, totals, watermark
 
 STREAMS = {
     "ride_ingest": ingest.ingest_landed_files,
@@ -30,6 +30,7 @@ STREAMS = {
     "ride_merge": merge.run_incremental_merge,
     "ride_hourly_counts": watermark.run_hourly_counts,
     "ride_driver_totals": totals.run_driver_totals,
+    "ride_idle_drivers": idle.run_idle_spells,
     "ride_file_quality": totals.run_file_quality,
 }
 

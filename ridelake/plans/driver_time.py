@@ -7,10 +7,11 @@ all rides is no bottleneck.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import clean_key, haversine_km, seconds_between
+from ridelake.operators.nearby import has_point
 from ridelake.operators.running import running_aggregates
 from ridelake.plans.rides import RIDE_DEDUP_LATEST_SQL, dedup_latest
 from ridelake.schemas import RIDE_KEY_PREFIX_WIDTHS
@@ -23,18 +24,13 @@ def rides_of_known_drivers(feed: DataFrame) -> DataFrame:
     return dedup_latest(feed).withColumn("driver_id", driver).where("driver_id is not null")
 
 
-def known_point(lat: str, lon: str) -> Column:
-    """Whether a point was recorded: meters write (0, 0) or nothing where they had no position."""
-    return F.coalesce((F.col(lat) != 0) | (F.col(lon) != 0), F.lit(False))
-
-
-def driver_empty_runs(feed: DataFrame) -> DataFrame:
+def driver_empty_runs(rides: DataFrame) -> DataFrame:
     """Per ride: how long and how far its driver went without a passenger before it.
 
-    The run begins at the driver's last dropoff at or before the pickup, of a ride with a sound
-    duration. Rides still in progress at the pickup do not matter.
+    ``rides`` has one row per ride of a known driver. The run begins at the driver's last dropoff at or
+    before the pickup, of a ride with a sound duration. Rides still in progress at the pickup do not
+    matter.
     """
-    rides = rides_of_known_drivers(feed)
     finished = F.struct(
         F.col("dropoff_datetime").alias("at"),
         "id",
@@ -57,7 +53,7 @@ def driver_empty_runs(feed: DataFrame) -> DataFrame:
         order=["at", "is_pickup"],
         before={"previous": ("max", F.col("finished"))},
     )
-    placed = known_point("pickup_latitude", "pickup_longitude") & known_point(
+    placed = has_point("pickup_latitude", "pickup_longitude") & has_point(
         "previous.latitude", "previous.longitude"
     )
     km = haversine_km(
@@ -76,7 +72,7 @@ def driver_empty_runs(feed: DataFrame) -> DataFrame:
 
 def driver_empty_runs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How long and how far did each driver go without a passenger before each ride?"""
-    return driver_empty_runs(feeds.ride_feed(spark, base_dir))
+    return driver_empty_runs(rides_of_known_drivers(feeds.ride_feed(spark, base_dir)))
 
 
 def driver_double_bookings(feed: DataFrame) -> DataFrame:
@@ -126,13 +122,13 @@ def driver_double_bookings_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB): compares all rides of a driver --------------------------------
 
-_RIDES = f"""
+RIDES_OF_KNOWN_DRIVERS_SQL = f"""
 WITH rides AS (
   SELECT * REPLACE (TRY_CAST(trim(substr(driver_id, 10)) AS INTEGER) AS driver_id)
   FROM ({RIDE_DEDUP_LATEST_SQL})),
 known AS (SELECT * FROM rides WHERE driver_id IS NOT NULL)"""
 
-DRIVER_EMPTY_RUNS_SQL = _RIDES + """
+DRIVER_EMPTY_RUNS_SQL = RIDES_OF_KNOWN_DRIVERS_SQL + """
 SELECT r.id, r.driver_id, r.pickup_datetime, p.id AS prev_id, p.dropoff_datetime AS prev_dropoff,
        date_diff('second', p.dropoff_datetime, r.pickup_datetime)::BIGINT AS idle_seconds,
        CASE WHEN (r.pickup_latitude <> 0 OR r.pickup_longitude <> 0)
@@ -150,7 +146,7 @@ QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY p.dropoff_datetime DESC NU
                            p.id DESC) = 1
 """
 
-DRIVER_DOUBLE_BOOKINGS_SQL = _RIDES + """
+DRIVER_DOUBLE_BOOKINGS_SQL = RIDES_OF_KNOWN_DRIVERS_SQL + """
 SELECT a.id, a.driver_id, a.pickup_datetime, a.dropoff_datetime,
        count(*)::BIGINT AS overlapping_rides,
        first(b.id ORDER BY b.pickup_datetime, b.id) AS first_overlap_id

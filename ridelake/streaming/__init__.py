@@ -4,6 +4,7 @@
 - ``watermark``: hourly counts with a 48-hour watermark and a quarantine for late rows.
 - ``dedup``: each ride ID passed once, from the first file carrying it.
 - ``totals``: per-driver running totals (streaming state) and per-file quality counts.
+- ``idle``: drivers gone idle, each spell reported once.
 - ``merge``: upsert of landed files into the ride table by clean ID, in landing order.
 
 Every job runs with ``trigger(availableNow=True)`` and a checkpoint, so it takes the files that

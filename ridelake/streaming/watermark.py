@@ -70,6 +70,20 @@ def split_late_rows(batch: DataFrame, watermarks: DataFrame) -> DataFrame:
     return flagged.withColumn("_late", late)
 
 
+def latest_pickup_before(spark: SparkSession, progress_dir: str, batch_id: int) -> DataFrame:
+    """One row, ``_seen_max``: the latest pickup of all batches before ``batch_id``, or NULL."""
+    seen = read_batches(spark, progress_dir, "max_pickup timestamp_ntz", before=batch_id)
+    return seen.agg(F.max("max_pickup").alias("_seen_max"))
+
+
+def save_latest_pickup(marks: DataFrame, seen: DataFrame, progress_dir: str, batch_id: int) -> None:
+    """Save the latest pickup of earlier batches (``seen``) and of this batch's files."""
+    latest = marks.crossJoin(F.broadcast(seen)).agg(
+        F.greatest(F.max("_file_max"), F.max("_seen_max")).alias("max_pickup")
+    )
+    write_batch(latest, progress_dir, batch_id)
+
+
 class HourlyCountsSink:
     """foreachBatch sink writing partial hourly counts, quarantined rows and the seen maximum."""
 
@@ -91,11 +105,11 @@ class HourlyCountsSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = read_batches(
-            spark, self.progress_dir, "max_pickup timestamp_ntz", before=batch_id
-        ).agg(F.max("max_pickup").alias("_seen_max"))
-        marks = file_watermarks(batch, seen, self.delay_hours).cache()
-        rows = split_late_rows(batch, marks).cache()
+        seen = latest_pickup_before(spark, self.progress_dir, batch_id)
+        # The landed text is parsed once, for the columns that the outputs need.
+        landed = batch.select("id", "src_file", "landed_at", "pickup_datetime", "fare").persist()
+        marks = file_watermarks(landed, seen, self.delay_hours).persist()
+        rows = split_late_rows(landed, marks)
         try:
             late = rows.where("_late").select(
                 "id", "src_file", "pickup_datetime", "landed_at", "watermark"
@@ -109,14 +123,10 @@ class HourlyCountsSink:
                 F.coalesce(F.sum(cents("fare")), F.lit(0).cast(FARE_DECIMAL)).alias("fare"),
             )
             write_batch(partial, self.partials_dir, batch_id)
-            # The latest pickup so far: earlier batches' maximum and this batch's files.
-            new_max = marks.crossJoin(F.broadcast(seen)).agg(
-                F.greatest(F.max("_file_max"), F.max("_seen_max")).alias("max_pickup")
-            )
-            write_batch(new_max, self.progress_dir, batch_id)
+            save_latest_pickup(marks, seen, self.progress_dir, batch_id)
         finally:
-            rows.unpersist()
             marks.unpersist()
+            landed.unpersist()
 
 
 def run_hourly_counts(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelake.plans import pipeline, quality
 from ridelake.schemas import ALT_RIDE_SCHEMA, RIDE_FEED_COLUMNS, RIDE_FEED_SCHEMA
 from ridelake.sources import csv_sink_append, feeds
-from ridelake.streaming import dedup, ingest, matching, merge, totals, watermark
+from ridelake.streaming import dedup, idle, ingest, matching, merge, totals, watermark
 
 
 def _ride(rid, pickup, src, landed, fare=1.0, driver="driver_id1000001", dur=60):
@@ -250,3 +250,45 @@ def test_merge_gives_the_same_table_whenever_it_compacts(spark, tmp_path, compac
     merge.run_incremental_merge(spark, land, out, ck, compact_every=compact_every)
     got = {r.id: (r.src_file, r.fare) for r in merge.merged_table(spark, out).collect()}
     assert got == {1: ("f2", 3.0), 2: ("f3", 4.0), 3: ("f3", 6.0)}
+
+
+def test_idle_spells_are_reported_once(spark, tmp_path):
+    # Made-up rides. An idle time of 24 hours and a watermark 48 hours behind the latest pickup.
+    land, out, ck = (str(tmp_path / x) for x in ("land", "out", "ck"))
+    other = "driver_id1000009"
+
+    def spells():
+        idle.run_idle_spells(spark, land, out, ck, idle_hours=24)
+        found = idle.idle_spells(spark, out).collect()
+        return sorted((r.driver_id, str(r.active_since), str(r.idle_since), r.ride_count) for r in found)
+
+    _land(spark, land, [
+        _ride("id1", "2025-01-01 10:00:00", "f1", "2025-01-05 02:00:00"),
+        _ride("id2", "2025-01-02 10:00:00", "f1", "2025-01-05 02:00:00"),  # exactly 24 hours later
+        _ride("id3", "2025-01-04 10:00:00", "f1", "2025-01-05 02:00:00", driver=other),
+    ])
+    assert spells() == []
+    # On time, and between two stretches of the driver that it joins.
+    _land(spark, land, [
+        _ride("id4", "2025-01-04 08:00:00", "f2", "2025-01-06 02:00:00"),
+        _ride("id5", "2025-01-03 09:00:00", "f2", "2025-01-06 02:00:00"),
+    ])
+    assert spells() == []
+    _land(spark, land, [_ride("id6", "2025-01-08 10:00:01", "f3", "2025-01-09 02:00:00", driver=other)])
+    first = [
+        (1000001, "2025-01-01 10:00:00", "2025-01-04 08:00:00", 4),
+        (1000009, "2025-01-04 10:00:00", "2025-01-04 10:00:00", 1),
+    ]
+    assert spells() == first
+    assert spells() == first
+    # Too late to change a reported spell; the next ride begins a new stretch.
+    _land(spark, land, [
+        _ride("id7", "2025-01-05 07:00:00", "f4", "2025-01-10 02:00:00"),
+        _ride("id8", "2025-01-09 07:00:00", "f4", "2025-01-10 02:00:00"),
+        _ride("id9", "2025-01-20 07:00:00", "f4", "2025-01-21 02:00:00", driver=other),
+    ])
+    assert spells() == sorted([
+        *first,
+        (1000001, "2025-01-09 07:00:00", "2025-01-09 07:00:00", 1),
+        (1000009, "2025-01-08 10:00:01", "2025-01-08 10:00:01", 1),
+    ])
