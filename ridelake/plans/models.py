@@ -14,6 +14,8 @@ duration of the pickup hour.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -43,8 +45,9 @@ FEATURES = [
     "coords_ok",
 ]
 HOLDOUT_PERCENT = 20
-#: Partitions of the data that models are trained on.
-TRAINING_PARTS = 16
+#: Models are trained on one partition for so many rows, and on no fewer than ``MIN_TRAINING_PARTS``.
+TRAINING_ROWS_PER_PART = 250_000
+MIN_TRAINING_PARTS = 8
 MAX_DURATION = 86_399
 
 
@@ -102,12 +105,13 @@ def is_holdout(id_col: str = "id") -> Column:
     return seeded_hash(0, "holdout", id_col) % 100 < HOLDOUT_PERCENT
 
 
-def spread_for_iterations(df: DataFrame, parts: int = TRAINING_PARTS) -> DataFrame:
-    """Deal rows into ``parts`` partitions by their content, in order inside each.
+def spread_for_iterations(df: DataFrame) -> DataFrame:
+    """Deal rows into partitions by their content, in order inside each.
 
-    Forests sample and k-means starts by partition, so this makes the model the same on any number
-    of cores. Raise ``parts`` for tables of many gigabytes.
+    Forests sample and k-means starts by partition. The number of partitions follows from the number of
+    rows alone, so the model is the same on any number of cores.
     """
+    parts = max(MIN_TRAINING_PARTS, math.ceil(df.count() / TRAINING_ROWS_PER_PART))
     return df.repartition(parts, *df.columns).sortWithinPartitions(*df.columns)
 
 
