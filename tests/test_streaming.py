@@ -86,6 +86,16 @@ def test_writers_match_whichever_sends_first(spark, tmp_path):
     assert sorted((r.id, r.main_fare, r.alt_fare, r.differing) for r in got) == [
         ("id1", 1.0, 1.0, []), ("id2", 2.0, 3.0, ["fare"])
     ]
+    # A copy completes nothing; a changed row matches what the other writer sent before. Nothing of this
+    # is held in the query's state.
+    _land(spark, land, [two, _ride("id1", "2025-01-01 10:00:00", "f3", "2025-01-10 02:00:00", fare=4.0)])
+    alt_rows(one)
+    matching.run_writer_match(spark, land, alt, out, ck, 2)
+    got = matching.matched_rides(spark, out).collect()
+    assert sorted((r.id, r.main_fare, r.alt_fare) for r in got) == [
+        ("id1", 1.0, 1.0), ("id1", 4.0, 1.0), ("id2", 2.0, 3.0)
+    ]
+    assert not (tmp_path / "ck" / "state").exists()
 
 
 def test_watermark_quarantines_rows_behind_earlier_files(spark, tmp_path):
