@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import haversine_km
-from ridelake.operators.nearby import cells_in_reach, has_point, own_cell
+from ridelake.operators.nearby import (
+    cells_in_reach,
+    has_point,
+    mean_company,
+    own_cell,
+    stretches_reached,
+)
 from ridelake.operators.running import running_aggregates
 from ridelake.plans.driver_time import (
     DRIVER_EMPTY_RUNS_SQL,
@@ -23,6 +29,11 @@ FREE_MINUTES = 15
 # Radii searched one after the other; only rides that found nobody go on to the next. Where drivers
 # stand close together, most rides are settled among the few within the first radius.
 SEARCH_KM = (0.125, 0.5, 2.0)
+# Each search sends all free drivers over the network. Where a ride has no more than this many around it,
+# the widest search alone is cheaper.
+MAX_COMPANY = 500
+# Stretches of time are longer than a driver's position is known, so that most rides look into one only.
+STRETCH_MINUTES = 2 * FREE_MINUTES
 
 
 def free_spells(rides: DataFrame) -> DataFrame:
@@ -57,35 +68,47 @@ def free_spells(rides: DataFrame) -> DataFrame:
     ).where(has_point("latitude", "longitude"))
 
 
-def _period(at: str) -> F.Column:
-    """The stretch of ``FREE_MINUTES`` that a moment falls into."""
-    return F.window(at, f"{FREE_MINUTES} minutes").start
+def _stretch(at: str) -> F.Column:
+    """The start of the stretch of time that a moment falls into."""
+    return F.window(at, f"{STRETCH_MINUTES} minutes").start
+
+
+def search_radii(spells: DataFrame) -> tuple[float, ...]:
+    """The radii to search one after the other: all where free drivers stand dense, else only the last."""
+    places = spells.select(
+        _stretch("free_at").alias("stretch"), own_cell("latitude", "longitude", SEARCH_KM[-1]).alias("cell")
+    )
+    dense = mean_company(places, places.columns) > MAX_COMPANY
+    return SEARCH_KM if dense else SEARCH_KM[-1:]
 
 
 def nearest_free_drivers(rides: DataFrame, spells: DataFrame) -> DataFrame:
     """Per ride ID the free driver closest to its pickup and the distance; rides without one within
-    the last radius are left out. Equal distances: the smallest driver ID."""
-    waiting = rides.where(has_point("pickup_latitude", "pickup_longitude")).select(
-        "id",
-        F.col("pickup_datetime").alias("at"),
-        "pickup_latitude",
-        "pickup_longitude",
-        _period("pickup_datetime").alias("period"),
+    the last radius are left out. Equal distances: the smallest driver ID.
+
+    Rides look into every cell and stretch of time in their reach, and free drivers are in one only: the
+    wider searches have few rides left, but all drivers.
+    """
+    pickup = ("pickup_latitude", "pickup_longitude")
+    waiting = rides.where(has_point(*pickup)).select(
+        "id", F.col("pickup_datetime").alias("at"), *pickup, _stretch("pickup_datetime").alias("own_stretch")
+    )
+    reached = stretches_reached("at", "own_stretch", FREE_MINUTES * 60, STRETCH_MINUTES * 60)
+    known_until = F.col("free_at") + F.expr(f"INTERVAL {FREE_MINUTES} MINUTES")
+    spots = spells.select(
+        "driver_id", "latitude", "longitude", "free_at", "busy_at", known_until.alias("known_until"),
+        _stretch("free_at").alias("stretch"),
     )
-    later = F.expr(f"INTERVAL {FREE_MINUTES} MINUTES")
     found = []
-    for km in SEARCH_KM:
-        # A spell ends in the period after the one it begins in, at the latest.
-        spots = spells.withColumn(
-            "period", F.explode(F.array(_period("free_at"), _period("free_at") + later))
-        ).withColumn("cell", F.explode(cells_in_reach("latitude", "longitude", km)))
-        distance = haversine_km("latitude", "longitude", "pickup_latitude", "pickup_longitude")
+    for km in search_radii(spells):
         nearest = (
-            waiting.withColumn("cell", own_cell("pickup_latitude", "pickup_longitude", km))
-            .join(spots, ["period", "cell"])
-            .where((F.col("at") >= F.col("free_at")) & (F.col("at") <= F.col("free_at") + later))
+            waiting.withColumn("stretch", F.explode(reached))
+            .withColumn("cell", F.explode(cells_in_reach(*pickup, km)))
+            .drop("own_stretch")
+            .join(spots.withColumn("cell", own_cell("latitude", "longitude", km)), ["stretch", "cell"])
+            .where((F.col("at") >= F.col("free_at")) & (F.col("at") <= F.col("known_until")))
             .where(F.col("busy_at").isNull() | (F.col("at") < F.col("busy_at")))
-            .withColumn("nearest_km", distance)
+            .withColumn("nearest_km", haversine_km("latitude", "longitude", *pickup))
             .where(F.col("nearest_km") <= km)
             .groupBy("id")
             .agg(F.min(F.struct("nearest_km", "driver_id")).alias("nearest"))

@@ -36,3 +36,16 @@ def test_cells_find_every_close_pair(spark):
     )
     found = [tuple(r) for r in joined.where(near).select("a", "b").collect()]
     assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_sparse_drivers_are_searched_once_with_the_same_result(spark, odd_dir, monkeypatch):
+    searched = []
+    own = dispatch.own_cell
+    monkeypatch.setattr(dispatch, "own_cell", lambda *at: searched.append(at[-1]) or own(*at))
+    dispatch.dispatch_audit_job(spark, odd_dir)
+    assert set(searched) == {2.0}
+    monkeypatch.setattr(dispatch, "MAX_COMPANY", 0)
+    assert_same_rows(
+        dispatch.dispatch_audit_job(spark, odd_dir), odd_dir, dispatch.DISPATCH_AUDIT_SQL
+    )
+    assert set(searched) == set(dispatch.SEARCH_KM)
