@@ -61,6 +61,17 @@ def test_infer_edge_values(spark, tmp_path):
     assert df.first()["a"] == 12345 and df.first()["d"] is None
 
 
+def test_landed_files_stay_small_and_all_count_for_the_types(spark, tmp_path):
+    """A file is read by one task, so many rows from one task become several files."""
+    from ridelake.sources import csv_scan_infer, csv_sink_overwrite
+
+    path = str(tmp_path / "many")
+    last = "CASE WHEN id = 249999 THEN 'x' ELSE '1' END AS late"
+    csv_sink_overwrite(spark.range(0, 250_000, 1, 1).selectExpr("id", last), path)
+    assert len(list((tmp_path / "many").glob("*.csv"))) == 3
+    assert csv_scan_infer(spark, path).dtypes == [("id", "int"), ("late", "string")]
+
+
 def test_create_tables_keeps_existing_rows(spark, sf0001, tmp_path):
     db = "ridelake_test_keep"
     schemas = warehouse.clean_schemas(spark, sf0001)
