@@ -57,6 +57,19 @@ def test_schema_match_names_the_position(spark):
     assert rows[5].actual is None and rows[5].expected == "customer_location:string"
 
 
+def test_schema_check_reads_many_rows_in_several_files(spark, tmp_path):
+    """One customer at the very end has an age that is no number."""
+    rows = spark.range(0, 150_000, 1, 1).selectExpr(
+        "id AS customer_id", "'Ann' AS customer_name",
+        "IF(id = 149999, 'old', '30') AS customer_age", "'Female' AS customer_gender",
+        "'Lyon' AS customer_location",
+    )
+    inferred = quality.write_and_infer(rows, str(tmp_path / "customer"))
+    assert len(list((tmp_path / "customer").glob("*.csv"))) == 2
+    report = quality.schema_match_report(spark, {"customer": inferred}).collect()
+    assert [r.position for r in report if not r.passed] == [3]
+
+
 def test_gate_passes_clean_tables_and_fails_each_rule(spark, tmp_path):
     customers = spark.createDataFrame(
         [(1000001, "Ann", 30, "Female", "Lyon")],
